@@ -118,10 +118,10 @@ def to_date_lenient(text: Column | str) -> Column:
     """Dates in 'yyyy-MM-dd', 'MM/dd/yyyy', 'dd-MM-yyyy' or 'yyyy/MM/dd', then ISO date-time."""
     t = F.trim(_col(text))
     return F.coalesce(
-        F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd"))),
-        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, F.lit("MM/dd/yyyy"))),
-        F.when(t.rlike(r"^\d{2}-\d{2}-\d{4}$"), F.try_to_date(t, F.lit("dd-MM-yyyy"))),
-        F.when(t.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(t, F.lit("yyyy/MM/dd"))),
+        F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")),
+        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "MM/dd/yyyy")),
+        F.when(t.rlike(r"^\d{2}-\d{2}-\d{4}$"), F.try_to_date(t, "dd-MM-yyyy")),
+        F.when(t.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(t, "yyyy/MM/dd")),
         F.to_date(to_timestamp_lenient(t)),
     )
 

@@ -128,17 +128,30 @@ def with_running_count(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = number of rows of the same key up to and including this one where ``flag`` is true."""
+    return with_running_sum(df, keys, order, F.when(F.col(flag), 1).otherwise(0), out, partitions)
+
+
+def with_running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the rows of the same key up to and including this one."""
     keys, order = list(keys), list(order)
+    df = df.withColumn("_val", value if not isinstance(value, str) else F.col(value))
     ranged = ranged_segments(df, keys, order, partitions)
     w = (
         Window.partitionBy(_SEG, *keys)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    flag_int = F.when(F.col(flag), 1).otherwise(0)
-    local = ranged.select("*", F.sum(flag_int).over(w).alias("_local"))
-    totals = ranged.groupBy(_SEG, *keys).agg(F.sum(flag_int).alias("_seg_total"))
+    local = ranged.select("*", F.sum("_val").over(w).alias("_local"))
+    totals = ranged.groupBy(_SEG, *keys).agg(F.sum("_val").alias("_seg_total"))
     tw = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(_SEG, *keys, F.coalesce(F.sum("_seg_total").over(tw), F.lit(0)).alias("_carry"))
     joined = local.join(totals, on=[_SEG] + keys, how="left")
-    return joined.select(*[F.col(c) for c in df.columns], (F.col("_local") + F.col("_carry")).cast("long").alias(out))
+    kept = [F.col(c) for c in df.columns if c != "_val"]
+    return joined.select(*kept, (F.col("_local") + F.col("_carry")).cast("long").alias(out))
