@@ -7,7 +7,7 @@ import pytest
 
 from riverbed.plans import pages as P
 from tests import reference_pages as R
-from tests.oracle import normalized
+from tests.oracle import assert_same_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -16,9 +16,7 @@ def root(request, data_dir):
 
 
 def _same(got_rows, want_rows):
-    got, want = normalized(got_rows), normalized(want_rows)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, f"missing {list(missing)[:3]} unexpected {list(extra)[:3]}"
+    assert_same_rows(got_rows, want_rows)
 
 
 def test_page_drain(spark, root):
