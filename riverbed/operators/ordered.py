@@ -99,7 +99,7 @@ def with_neighbours(
     edge_fields = list(dict.fromkeys(order + carry))
     edge_row = F.struct(*[F.col(c) for c in edge_fields])
     edges = ranged.groupBy(_SEG, *keys).agg(F.min(edge_row).alias("_first"), F.max(edge_row).alias("_last"))
-    ew = Window.partitionBy(*keys).orderBy(_SEG)
+    ew = (Window.partitionBy(*keys) if keys else Window).orderBy(_SEG)
     edges = edges.select(
         _SEG,
         *keys,
@@ -150,7 +150,8 @@ def with_running_sum(
     )
     local = ranged.select("*", F.sum("_val").over(w).alias("_local"))
     totals = ranged.groupBy(_SEG, *keys).agg(F.sum("_val").alias("_seg_total"))
-    tw = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (segment, key): bounded by the partition count for each key.
+    tw = (Window.partitionBy(*keys) if keys else Window).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(_SEG, *keys, F.coalesce(F.sum("_seg_total").over(tw), F.lit(0)).alias("_carry"))
     joined = local.join(totals, on=[_SEG] + keys, how="left")
     kept = [F.col(c) for c in df.columns if c != "_val"]
