@@ -245,3 +245,76 @@ def persisted_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segments parsed once and cut from their lineage (reliable checkpoint) for many tables."""
     ensure_checkpoint_dir(spark)
     return _segments(spark, root).checkpoint(eager=True)
+
+
+def hl7_all_segment_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All 23 typed segment tables, written below the run folder from segments parsed once.
+
+    Segments are checkpointed once and every table is a filter plus a
+    projection built from the layout, keyed by message (MSH to TXA) or by
+    message and set id (NK1 to RXA), always with the segment position.
+    Returns one row per table with its key kind, row count and columns.
+    """
+    from riverbed.sources.hl7_layouts import MESSAGE_KEYED, SET_KEYED
+
+    segs = persisted_segments(spark, root)
+    folder = run_folder(spark, "hl7_tables")
+    summaries = []
+    for kind in MESSAGE_KEYED + list(SET_KEYED):
+        table = H.segment_table(segs, kind)
+        table.write.mode("overwrite").parquet(f"{folder}/{kind}")
+        written = spark.read.parquet(f"{folder}/{kind}")
+        summaries.append(
+            written.agg(F.count("*").alias("rows")).select(
+                F.lit(kind).alias("segment_type"),
+                F.lit("message" if kind in MESSAGE_KEYED else "message_and_set_id").alias("keyed_by"),
+                "rows",
+                F.array(*[F.lit(c) for c in written.columns]).alias("columns"),
+            )
+        )
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def _decoder(data_type: str):
+    return lambda rep: H.composite(rep, data_type)
+
+
+def hl7_composites(spark: SparkSession, root: str) -> DataFrame:
+    """Composite-typed fields (CWE, XPN, XAD, CX, XCN, PL and more), each repetition as named components.
+
+    One row per (segment, field, repetition): the data type and a map of
+    component name to decoded value.
+    """
+    from riverbed.sources.hl7_layouts import COMPOSITE_FIELDS
+
+    segs = _segments(spark, root)
+    by_segment: dict[str, list[tuple[int, str]]] = {}
+    for seg, n, dtype in COMPOSITE_FIELDS:
+        by_segment.setdefault(seg, []).append((n, dtype))
+    parts = []
+    for seg, fields in by_segment.items():
+        rows = segs.filter(F.col("segment_type") == seg)
+        items = F.array(
+            *[
+                F.struct(
+                    F.lit(f"{seg}-{n}").alias("field"),
+                    F.lit(dtype).alias("data_type"),
+                    F.transform(H.repetitions(H.field(n)), _decoder(dtype)).alias("reps"),
+                )
+                for n, dtype in fields
+            ]
+        )
+        exploded = rows.select("path", "message_index", "segment_index", "segment_type", F.explode(items).alias("_f"))
+        parts.append(
+            exploded.select(
+                "path", "message_index", "segment_index", "segment_type", "_f.field", "_f.data_type",
+                F.posexplode("_f.reps").alias("repetition", "components"),
+            ).filter(F.size("components") > 0)
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("repetition", F.col("repetition").cast("int"))

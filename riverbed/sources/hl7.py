@@ -210,3 +210,64 @@ def hl7_date(text: Column) -> Column:
     """The first 8 characters as yyyyMMdd; null if not a valid date."""
     d = F.substring(F.trim(text), 1, 8)
     return F.when(d.rlike(r"^\d{8}$"), F.try_to_date(d, "yyyyMMdd"))
+
+
+def with_components(segs: DataFrame) -> DataFrame:
+    """Add ``_r`` (every field's first repetition) and ``_c`` (its components), split once.
+
+    Tables with many columns read from ``_c`` instead of re-splitting each
+    field per column, which keeps each projection small enough for
+    whole-stage code generation.
+    """
+    reps = F.transform("fields", lambda f: F.element_at(split_on(f, F.col("rs")), 1))
+    staged = segs.withColumn("_r", reps)
+    return staged.withColumn("_c", F.transform("_r", lambda r: split_on(r, F.col("cs"))))
+
+
+def _component_of(n: int, comp: int | None) -> Column:
+    """Raw text of field n's first repetition (whole, or one component); '' when absent."""
+    if comp is None:
+        return F.coalesce(F.try_element_at("_r", F.lit(n + 1)), F.lit(""))
+    return F.coalesce(F.try_element_at(F.try_element_at("_c", F.lit(n + 1)), F.lit(comp)), F.lit(""))
+
+
+def typed_value(n: int, comp: int | None, kind: str) -> Column:
+    """A layout entry's value from ``_c``: first repetition, optional component, decoded, then typed."""
+    if kind == "ts":
+        return hl7_timestamp(_component_of(n, comp or 1))
+    if kind == "d":
+        return hl7_date(_component_of(n, comp or 1))
+    v = decode_escapes(_component_of(n, comp))
+    if kind == "i":
+        t = F.trim(v)
+        return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    if kind == "n":
+        t = F.trim(v)
+        return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double"))
+    return v
+
+
+def segment_table(segs: DataFrame, kind: str) -> DataFrame:
+    """The typed table of one segment type from a segments DataFrame (see ``hl7_layouts``).
+
+    Rows keep the message key and the segment position, so repeated or blank
+    set ids never collide.
+    """
+    from riverbed.sources.hl7_layouts import SEGMENT_FIELDS
+
+    rows = with_components(segs.filter(F.col("segment_type") == kind))
+    cols = [typed_value(n, comp, k).alias(name) for name, n, comp, k in SEGMENT_FIELDS[kind]]
+    return rows.select("path", "message_index", "segment_index", "message_id", *cols)
+
+
+def composite(raw_rep: Column, data_type: str) -> Column:
+    """A composite value as a map of its named components (absent or empty ones left out)."""
+    from riverbed.sources.hl7_layouts import COMPOSITE_COMPONENTS
+
+    names = COMPOSITE_COMPONENTS[data_type]
+    parts = split_on(raw_rep, F.col("cs"))
+    entries = F.map_from_arrays(
+        F.array(*[F.lit(n) for n in names]),
+        F.array(*[decode_escapes(F.coalesce(F.try_element_at(parts, F.lit(i + 1)), F.lit(""))) for i in range(len(names))]),
+    )
+    return F.map_filter(entries, lambda k, v: v.isNotNull())

@@ -78,3 +78,32 @@ def test_timestamp_precision_and_offsets(spark):
         None,
         None,
     ]
+
+
+def test_segment_tables_agree_with_dedicated_tables(spark, root):
+    segs = P._segments(spark, root)
+    obx = H.segment_table(segs, "OBX").select(
+        "path", "message_index", "segment_index", "set_id", "observation_code", "units", "observation_datetime"
+    )
+    want = [(r[0], r[1], r[2], r[4], r[6], r[10], r[14]) for r in R.observation_rows(root)]
+    assert_same_rows(obx.collect(), want)
+    pid = H.segment_table(segs, "PID").select("path", "message_index", "family_name", "birth_date", "postal_code")
+    assert_same_rows(pid.collect(), [(r[0], r[1], r[5], r[8], r[11]) for r in R.patient_rows(root)])
+
+
+def test_all_segment_tables_summary(spark, root):
+    rows = {r["segment_type"]: r for r in P.hl7_all_segment_tables(spark, root).collect()}
+    assert len(rows) == 23
+    counts = {}
+    for _, _, _, kind, _, _, _ in R.segment_rows(root):
+        counts[kind] = counts.get(kind, 0) + 1
+    for kind, r in rows.items():
+        assert r["rows"] == counts.get(kind, 0)
+
+
+def test_composites_match_patient_names(spark, root):
+    comps = P.hl7_composites(spark, root).filter((F.col("field") == "PID-5") & (F.col("repetition") == 0))
+    got = {(r["path"], r["message_index"]): r["components"].get("family_name") for r in comps.collect()}
+    for r in R.patient_rows(root):
+        if r[5] is not None:
+            assert got[(r[0], r[1])] == r[5]
