@@ -182,7 +182,7 @@ def suppress_unchanged(
     repeats (same ``identity``) are dropped first, so they are never
     delivered twice. No memory limit: every earlier delivery counts.
     """
-    distinct = df.dropDuplicates([identity]).withColumn("_digest", F.sha2(F.col(content), 256))
+    distinct = df.dropDuplicates([identity]).withColumn("_digest", F.sha2(F.col(content), 256)).drop(content)
     linked = with_neighbours(distinct, keys, list(order) + [identity], ["_digest"], prev=True, next=False)
     delivered = (~F.col("has_prev")) | (~F.col("prev__digest").eqNullSafe(F.col("_digest")))
     return linked.filter(delivered).drop("_digest", "has_prev", "prev__digest")
@@ -235,7 +235,8 @@ def time_sliced_counts(df: DataFrame, cursor: str, start, end, slice_seconds: in
     width = slice_seconds * MICROS_PER_SECOND
     back = lookback_seconds * MICROS_PER_SECOND
     slices = time_slices(df.sparkSession, start, end, slice_seconds)
-    n = int(slices.count())
+    span = (parse_instant(end) - s).total_seconds()
+    n = int(span // slice_seconds) + (1 if span % slice_seconds else 0)
     t = F.unix_micros(F.col(cursor)) - F.lit(start_micros)
     own = F.floor((t - F.lit(1)) / F.lit(width)).cast("long")
     nxt_start = (own + 1) * F.lit(width)

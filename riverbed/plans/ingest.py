@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,7 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
-def ingest(spark: SparkSession, root: str, spec: list[IngestEntry]) -> DataFrame:
+def ingest(spark: SparkSession, root: str, spec: list[IngestEntry], parallelism: int = 4) -> DataFrame:
     """Load every table of ``spec`` in its own mode and write it to its destination folder.
 
     Destinations are keyed by name (a source may feed several); each is
@@ -94,14 +95,17 @@ def ingest(spark: SparkSession, root: str, spec: list[IngestEntry]) -> DataFrame
     if len(set(names)) != len(names):
         raise ValueError("destinations must be unique")
     base = run_folder(spark, "ingest")
-    rows = []
-    for entry in spec:
+
+    def load(entry: IngestEntry) -> tuple:
         path = f"{base}/{entry.destination}"
         _run_entry(spark, root, entry).write.mode("overwrite").parquet(path)
         count = spark.read.parquet(path).count()
-        rows.append(
-            (entry.destination, entry.source, entry.mode, entry.scd_type, list(entry.primary_keys), list(entry.sequence_by), count, path)
-        )
+        return (entry.destination, entry.source, entry.mode, entry.scd_type, list(entry.primary_keys), list(entry.sequence_by), count, path)
+
+    # Destinations are independent, so their Spark jobs are submitted side by side
+    # and share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(spec), parallelism))) as pool:
+        rows = list(pool.map(load, spec))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 

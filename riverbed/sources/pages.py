@@ -45,13 +45,15 @@ def drain_chains(pages: DataFrame) -> DataFrame:
     compared through a SHA-256 digest to keep the shuffle narrow.
     """
     keys = ["source", "work_key"]
-    rows = ok_pages(pages).withColumn("_digest", F.sha2(F.col("body"), 256))
+    ok = ok_pages(pages)
+    # Only keys, order and a digest go through the ordering step; bodies stay put.
+    rows = ok.select(*keys, "page_no", "page_id", F.sha2(F.col("body"), 256).alias("_digest"))
     linked = with_neighbours(rows, keys, ["page_no", "page_id"], ["_digest"], prev=True, next=False)
     repeats = linked.filter(F.col("has_prev") & (F.col("prev__digest") == F.col("_digest")))
     cuts = repeats.groupBy(*keys).agg(F.min(F.struct("page_no", "page_id")).alias("_cut"))
-    with_cut = linked.join(cuts, on=keys, how="left")
-    kept = with_cut.filter(F.col("_cut").isNull() | (F.struct("page_no", "page_id") < F.col("_cut")))
-    return kept.drop("_digest", "has_prev", "prev__digest", "_cut")
+    with_cut = rows.join(cuts, on=keys, how="left")
+    kept = with_cut.filter(F.col("_cut").isNull() | (F.struct("page_no", "page_id") < F.col("_cut"))).select("page_id")
+    return ok.join(kept, on="page_id", how="left_semi")
 
 
 def page_records(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
