@@ -115,10 +115,9 @@ def conform_users(payloads: DataFrame, strict: bool = False) -> DataFrame:
             | (present(addr) & ~addr_ok)
             | (present(tags) & F.col("tags").isNull())
         )
-        out = out.withColumn(
-            "_check",
-            F.when(wrong, F.raise_error(F.concat(F.lit("wrong shape in change "), F.col("change_id").cast("string")))),
-        ).drop("_check")
+        # The check is folded into an output column so the optimizer cannot prune it.
+        message = F.concat(F.lit("wrong shape in change "), F.col("change_id").cast("string"))
+        out = out.withColumn("change_id", F.when(wrong, F.raise_error(message)).otherwise(F.col("change_id")))
     return out.drop("_v")
 
 
