@@ -1,0 +1,148 @@
+"""A Spark Python data source over landed API page files.
+
+Format ``landed_pages`` reads a folder of NDJSON files, one page per line
+(page_id, source, endpoint, work_key, page_no, fetched_at, status_code,
+body, next_token). It is the file-backed form of a connector:
+
+* batch reads plan one partition per file and run on executors; equality
+  filters on ``source``, ``endpoint`` and ``work_key`` are pushed into the
+  reader, so pages of other feeds never reach the JVM;
+* stream reads use the sorted file list as the offset: each micro-batch
+  reads the files in ``(start, end]``, equal offsets give no work, and the
+  checkpointed offset makes a restart resume after the last committed file.
+
+Register once per session with ``register_landed_pages(spark)``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    InputPartition,
+)
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAGES_SCHEMA = (
+    "page_id bigint, source string, endpoint string, work_key string, page_no int, "
+    "fetched_at timestamp, status_code int, body string, next_token string"
+)
+PUSHABLE = ("source", "endpoint", "work_key")
+
+
+def _files(path: str) -> list[str]:
+    return sorted(
+        os.path.join(path, f) for f in os.listdir(path) if f.endswith((".json", ".ndjson", ".jsonl")) and not f.startswith(".")
+    )
+
+
+def _instant(text):
+    if text is None:
+        return None
+    return dt.datetime.fromisoformat(str(text).replace("Z", "+00:00"))
+
+
+def _rows(path: str, wanted: dict[str, str]) -> Iterator[tuple]:
+    with open(path, encoding="utf-8", errors="replace") as f:
+        for line in f:
+            line = line.strip()
+            if not line:
+                continue
+            try:
+                rec = json.loads(line)
+            except ValueError:
+                continue
+            if not isinstance(rec, dict) or any(rec.get(k) != v for k, v in wanted.items()):
+                continue
+            yield (
+                rec.get("page_id"),
+                rec.get("source"),
+                rec.get("endpoint"),
+                rec.get("work_key"),
+                rec.get("page_no"),
+                _instant(rec.get("fetched_at")),
+                rec.get("status_code"),
+                rec.get("body"),
+                rec.get("next_token"),
+            )
+
+
+class FilePartition(InputPartition):
+    def __init__(self, files: list[str]):
+        super().__init__(files)
+        self.files = files
+
+
+class LandedPagesReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.path = options["path"]
+        self.wanted: dict[str, str] = {}
+
+    def pushFilters(self, filters):
+        for f in filters:
+            if isinstance(f, EqualTo) and len(f.attribute) == 1 and f.attribute[0] in PUSHABLE:
+                self.wanted[f.attribute[0]] = f.value
+            else:
+                yield f
+
+    def partitions(self):
+        return [FilePartition([p]) for p in _files(self.path)]
+
+    def read(self, partition: FilePartition):
+        for p in partition.files:
+            yield from _rows(p, self.wanted)
+
+
+class LandedPagesStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.path = options["path"]
+
+    def initialOffset(self) -> dict:
+        return {"files": 0}
+
+    def latestOffset(self) -> dict:
+        # Files are only ever added, and names sort in landing order.
+        return {"files": len(_files(self.path))}
+
+    def partitions(self, start: dict, end: dict):
+        files = _files(self.path)[start["files"] : end["files"]]
+        return [FilePartition([p]) for p in files]
+
+    def read(self, partition: FilePartition):
+        for p in partition.files:
+            yield from _rows(p, {})
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class LandedPagesSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "landed_pages"
+
+    def schema(self) -> str:
+        return PAGES_SCHEMA
+
+    def reader(self, schema):
+        return LandedPagesReader(self.options)
+
+    def streamReader(self, schema):
+        return LandedPagesStreamReader(self.options)
+
+
+def register_landed_pages(spark: SparkSession) -> None:
+    """Register the format and enable filter pushdown into Python data sources for this session."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(LandedPagesSource)

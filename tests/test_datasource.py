@@ -1,0 +1,55 @@
+"""The landed-pages data source: batch scans with pushed filters, and streams that resume."""
+
+import json
+import uuid
+
+from pyspark.sql import functions as F
+
+from riverbed.sources.datasource import register_landed_pages
+from tests.oracle import assert_same_rows
+
+
+def _land(spark, data_dir, folder, parts=3, only=None):
+    rows = spark.read.parquet(str(data_dir / "sf0.01" / "api_pages.parquet")).orderBy("page_id").collect()
+    folder.mkdir(parents=True, exist_ok=True)
+    chunks = [rows[i::parts] for i in range(parts)]
+    for i, chunk in enumerate(chunks):
+        if only is not None and i not in only:
+            continue
+        with open(folder / f"pages_{i:03d}.ndjson", "w") as f:
+            for r in chunk:
+                d = r.asDict()
+                d["fetched_at"] = d["fetched_at"].isoformat() + "Z"
+                f.write(json.dumps(d) + "\n")
+            f.write("not json\n")
+    return rows
+
+
+def test_batch_scan_with_pushed_filter(spark, data_dir, tmp_path):
+    register_landed_pages(spark)
+    folder = tmp_path / f"pages-{uuid.uuid4().hex}"
+    rows = _land(spark, data_dir, folder)
+    df = spark.read.format("landed_pages").load(str(folder))
+    assert df.rdd.getNumPartitions() == 3
+    assert_same_rows(df.collect(), [tuple(r) for r in rows])
+    crm = df.filter(F.col("source") == "crm").collect()
+    assert crm and all(r["source"] == "crm" for r in crm)
+
+
+def test_stream_resumes_after_restart(spark, data_dir, tmp_path):
+    register_landed_pages(spark)
+    folder = tmp_path / f"pages-{uuid.uuid4().hex}"
+    rows = _land(spark, data_dir, folder, only={0, 1})
+    out, ck = tmp_path / f"out-{uuid.uuid4().hex}", tmp_path / f"ck-{uuid.uuid4().hex}"
+
+    def run():
+        q = (
+            spark.readStream.format("landed_pages").load(str(folder))
+            .writeStream.format("parquet").option("checkpointLocation", str(ck)).trigger(availableNow=True).start(str(out))
+        )
+        q.awaitTermination()
+
+    run()
+    _land(spark, data_dir, folder, only={2})
+    run()
+    assert_same_rows(spark.read.parquet(str(out)).collect(), [tuple(r) for r in rows])

@@ -265,3 +265,18 @@ def test_conform_payload(spark, root):
                      _scalar_text(v.get("status")), _instant(v.get("updatedAt")), score, _bool(v.get("isVerified")),
                      _scalar_text(addr.get("city")) if ok else None, _scalar_text(addr.get("postalCode")) if ok else None, tag_out))
     assert_same_rows(Q.conform_payload(spark, root).collect(), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_hl7_capped_file_batch(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    lo = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    hi = lo + dt.timedelta(days=1)
+    cands = sorted(
+        ((ct, path, mi) for path, ct, mi, _ in RH.messages(root) if lo < ct <= hi), key=lambda t: (t[0], t[1])
+    )
+    want = []
+    if cands:
+        b = cands[min(500, len(cands)) - 1][0]
+        want = [(p, mi, ct) for ct, p, mi in cands if ct <= b]
+    assert_same_rows(HL.hl7_capped_file_batch(spark, root).collect(), want)
