@@ -247,35 +247,41 @@ def persisted_segments(spark: SparkSession, root: str) -> DataFrame:
     return _segments(spark, root).checkpoint(eager=True)
 
 
-def hl7_all_segment_tables(spark: SparkSession, root: str) -> DataFrame:
+def hl7_all_segment_tables(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """All 23 typed segment tables, written below the run folder from segments parsed once.
 
     Segments are checkpointed once and every table is a filter plus a
     projection built from the layout, keyed by message (MSH to TXA) or by
-    message and set id (NK1 to RXA), always with the segment position.
-    Returns one row per table with its key kind, row count and columns.
+    message and set id (NK1 to RXA), always with the segment position. The
+    independent table writes are submitted side by side. Returns one row per
+    table with its key kind, row count and columns.
     """
-    from riverbed.sources.hl7_layouts import MESSAGE_KEYED, SET_KEYED
+    from concurrent.futures import ThreadPoolExecutor
+
+    from riverbed.sources.hl7_layouts import MESSAGE_KEYED, SEGMENT_FIELDS, SET_KEYED
 
     segs = persisted_segments(spark, root)
     folder = run_folder(spark, "hl7_tables")
-    summaries = []
-    for kind in MESSAGE_KEYED + list(SET_KEYED):
-        table = H.segment_table(segs, kind)
-        table.write.mode("overwrite").parquet(f"{folder}/{kind}")
-        written = spark.read.parquet(f"{folder}/{kind}")
-        summaries.append(
-            written.agg(F.count("*").alias("rows")).select(
-                F.lit(kind).alias("segment_type"),
-                F.lit("message" if kind in MESSAGE_KEYED else "message_and_set_id").alias("keyed_by"),
-                "rows",
-                F.array(*[F.lit(c) for c in written.columns]).alias("columns"),
-            )
-        )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    kinds = MESSAGE_KEYED + list(SET_KEYED)
+
+    def write(kind: str) -> None:
+        H.segment_table(segs, kind).write.mode("overwrite").parquet(f"{folder}/{kind}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write, kinds))
+    # Each table holds one row per segment of its type, so one aggregate gives every count.
+    counts = segs.filter(F.col("segment_type").isin(kinds)).groupBy("segment_type").agg(F.count("*").alias("rows"))
+    base = ["path", "message_index", "segment_index", "message_id"]
+    layout = spark.createDataFrame(
+        [
+            (k, "message" if k in MESSAGE_KEYED else "message_and_set_id", base + [c[0] for c in SEGMENT_FIELDS[k]])
+            for k in kinds
+        ],
+        "segment_type string, keyed_by string, columns array<string>",
+    )
+    return layout.join(counts, on="segment_type", how="left").select(
+        "segment_type", "keyed_by", F.coalesce("rows", F.lit(0)).alias("rows"), "columns"
+    )
 
 
 def _decoder(data_type: str):
@@ -286,7 +292,8 @@ def hl7_composites(spark: SparkSession, root: str) -> DataFrame:
     """Composite-typed fields (CWE, XPN, XAD, CX, XCN, PL and more), each repetition as named components.
 
     One row per (segment, field, repetition): the data type and a map of
-    component name to decoded value.
+    component name to decoded value. Segments are read once; the fields to
+    decode are chosen per segment type inside one expression.
     """
     from riverbed.sources.hl7_layouts import COMPOSITE_FIELDS
 
@@ -294,10 +301,9 @@ def hl7_composites(spark: SparkSession, root: str) -> DataFrame:
     by_segment: dict[str, list[tuple[int, str]]] = {}
     for seg, n, dtype in COMPOSITE_FIELDS:
         by_segment.setdefault(seg, []).append((n, dtype))
-    parts = []
+    items = None
     for seg, fields in by_segment.items():
-        rows = segs.filter(F.col("segment_type") == seg)
-        items = F.array(
+        arr = F.array(
             *[
                 F.struct(
                     F.lit(f"{seg}-{n}").alias("field"),
@@ -307,14 +313,13 @@ def hl7_composites(spark: SparkSession, root: str) -> DataFrame:
                 for n, dtype in fields
             ]
         )
-        exploded = rows.select("path", "message_index", "segment_index", "segment_type", F.explode(items).alias("_f"))
-        parts.append(
-            exploded.select(
-                "path", "message_index", "segment_index", "segment_type", "_f.field", "_f.data_type",
-                F.posexplode("_f.reps").alias("repetition", "components"),
-            ).filter(F.size("components") > 0)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        cond = F.col("segment_type") == seg
+        items = F.when(cond, arr) if items is None else items.when(cond, arr)
+    rows = segs.filter(F.col("segment_type").isin(list(by_segment))).select(
+        "path", "message_index", "segment_index", "segment_type", F.explode(items).alias("_f")
+    )
+    out = rows.select(
+        "path", "message_index", "segment_index", "segment_type", "_f.field", "_f.data_type",
+        F.posexplode("_f.reps").alias("repetition", "components"),
+    ).filter(F.size("components") > 0)
     return out.withColumn("repetition", F.col("repetition").cast("int"))

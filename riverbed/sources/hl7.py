@@ -261,13 +261,15 @@ def segment_table(segs: DataFrame, kind: str) -> DataFrame:
 
 
 def composite(raw_rep: Column, data_type: str) -> Column:
-    """A composite value as a map of its named components (absent or empty ones left out)."""
+    """A composite value as a map of its named components (absent or empty ones left out).
+
+    Components are split and decoded once as an array, then paired with the
+    data type's component names.
+    """
     from riverbed.sources.hl7_layouts import COMPOSITE_COMPONENTS
 
     names = COMPOSITE_COMPONENTS[data_type]
-    parts = split_on(raw_rep, F.col("cs"))
-    entries = F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]),
-        F.array(*[decode_escapes(F.coalesce(F.try_element_at(parts, F.lit(i + 1)), F.lit(""))) for i in range(len(names))]),
-    )
+    decoded = F.transform(split_on(raw_rep, F.col("cs")), decode_escapes)
+    padded = F.slice(F.concat(decoded, F.array_repeat(F.lit(None).cast("string"), len(names))), 1, len(names))
+    entries = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), padded)
     return F.map_filter(entries, lambda k, v: v.isNotNull())
