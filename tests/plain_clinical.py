@@ -1,4 +1,4 @@
-"""Plain-Python FHIR and DICOM readers used as references in tests."""
+"""Plain-Python FHIR and DICOM readers that the Spark jobs are compared with in tests."""
 
 from __future__ import annotations
 

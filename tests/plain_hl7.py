@@ -1,4 +1,4 @@
-"""A plain-Python HL7 v2 reader used as the reference for the Spark jobs in tests."""
+"""A plain-Python HL7 v2 reader that the Spark jobs are compared with in tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of the page jobs, for tests.
+"""Plain-Python versions of the page jobs, for tests.
 
 Each function reads the landed table with pyarrow and computes the expected
 rows with the standard library only, one page at a time.

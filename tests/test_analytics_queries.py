@@ -1,4 +1,4 @@
-"""Product-analytics and historian jobs checked against reference SQL and brute-force versions."""
+"""Product-analytics and historian jobs checked against independent SQL and brute-force versions."""
 
 import datetime as dt
 from collections import defaultdict
@@ -38,7 +38,7 @@ def root(request, data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, job, sql):
+def test_matches_independent_sql(spark, root, job, sql):
     assert_matches_sql(job(spark, root), root, sql)
 
 

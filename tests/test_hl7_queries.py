@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbed.plans import hl7 as P
 from riverbed.sources import hl7 as H
-from tests import reference_hl7 as R
+from tests import plain_hl7 as R
 from tests.oracle import assert_same_rows
 
 

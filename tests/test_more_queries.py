@@ -1,4 +1,4 @@
-"""More jobs checked against plain-Python reference versions, at a small scale and on odd rows."""
+"""More jobs checked against plain-Python versions, at a small scale and on odd rows."""
 
 import base64
 import binascii
@@ -13,9 +13,9 @@ from riverbed.plans import clinical as CL
 from riverbed.plans import hl7 as HL
 from riverbed.plans import pages as P
 from riverbed.plans import quality as Q
-from tests import reference_clinical as RC
-from tests import reference_hl7 as RH
-from tests import reference_pages as R
+from tests import plain_clinical as RC
+from tests import plain_hl7 as RH
+from tests import plain_pages as R
 from tests.oracle import assert_same_rows
 
 

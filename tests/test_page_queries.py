@@ -1,4 +1,4 @@
-"""API page jobs checked against plain-Python reference versions, at a small scale and on odd rows."""
+"""API page jobs checked against plain-Python versions, at a small scale and on odd rows."""
 
 import json
 from collections import Counter
@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from riverbed.plans import pages as P
-from tests import reference_pages as R
+from tests import plain_pages as R
 from tests.oracle import assert_same_rows
 
 
