@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from riverbed.catalog import read_table, stream_table
 from riverbed.operators.increments import ts
 from riverbed.operators.sessions import bucket_label, length_buckets, sessions, with_totals
-from riverbed.session import run_folder
+from riverbed.session import in_utc, run_folder
 
 PRODUCT_EVENTS_SCHEMA = StructType(
     [
@@ -62,6 +62,7 @@ def event_report(events: DataFrame) -> DataFrame:
     )
 
 
+@in_utc
 def dimension_report(spark: SparkSession, root: str, restate_days: int = 3) -> DataFrame:
     """Event report by date, country and platform with event, user and revenue metrics.
 
@@ -93,6 +94,7 @@ def restate_report(spark: SparkSession, target: str, events: DataFrame, days: in
     return spark.read.parquet(target)
 
 
+@in_utc
 def active_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily active users per platform segment, plus a 'Totals' segment over all platforms."""
     rows = _events(spark, root).filter(F.col("user_id").isNotNull())
@@ -101,6 +103,7 @@ def active_users(spark: SparkSession, root: str) -> DataFrame:
     return doubled.groupBy("date", "segment").agg(F.countDistinct("user_id").alias("active_users"))
 
 
+@in_utc
 def active_users_approx(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
     """Approximate daily active users per platform (and 'Totals') with HyperLogLog++ sketches.
 
@@ -116,6 +119,7 @@ def active_users_approx(spark: SparkSession, root: str, relative_error: float =
     )
 
 
+@in_utc
 def new_users(spark: SparkSession, root: str) -> DataFrame:
     """New users per day: users whose first event ever falls on that day."""
     rows = _events(spark, root).filter(F.col("user_id").isNotNull())
@@ -128,6 +132,7 @@ def _user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> D
     return sessions(events, "user_id", "event_time", "uuid", gap_seconds)
 
 
+@in_utc
 def session_metrics(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
     """Average session length and sessions per user by day; a 30-minute gap ends a session."""
     sess = _user_sessions(spark, root, gap_seconds).withColumn("date", F.to_date("first_ts"))
@@ -142,6 +147,7 @@ def session_metrics(spark: SparkSession, root: str, gap_seconds: int = 1800) ->
 SESSION_EDGES = [0, 60, 300, 600, 1800, 3600, 86400]
 
 
+@in_utc
 def session_length_histogram(
     spark: SparkSession,
     root: str,
@@ -163,6 +169,7 @@ def session_length_histogram(
     )
 
 
+@in_utc
 def append_only_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Landed events appended to a target folder exactly once across micro-batches and restarts.
 
@@ -184,6 +191,7 @@ def append_only_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/table").select(*cols)
 
 
+@in_utc
 def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
     """Streaming removal of exact event repeats by uuid; delivered uuids are remembered across restarts.
 
@@ -213,6 +221,7 @@ def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partitions:
     laid.write.mode("overwrite").parquet(path)
 
 
+@in_utc
 def clustered_events(spark: SparkSession, root: str, cluster_by: list[str] | None = None) -> DataFrame:
     """Events written clustered by event type and time, read back unchanged."""
     cluster_by = cluster_by or ["event_type", "event_time"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riverbed.catalog import read_table
 from riverbed.functions import json as J
 from riverbed.operators.ordered import latest_per_key
-from riverbed.session import run_folder
+from riverbed.session import in_utc, run_folder
 from riverbed.sources.archives import archive_members, cell, csv_records, text_lines
 
 
@@ -20,6 +20,7 @@ def _utc(text, fmt: str):
     return F.try_to_timestamp(text, F.lit(fmt))
 
 
+@in_utc
 def event_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Event archives (ZIP of gzip NDJSON) read into typed event rows, skipping bad lines.
 
@@ -54,6 +55,7 @@ def event_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     return events
 
 
+@in_utc
 def survey_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Survey archives (ZIP holding one JSON document) read into one row per response."""
     members = archive_members(_files(spark, root, ".zip")).filter(
@@ -75,6 +77,7 @@ def survey_export_ingest(spark: SparkSession, root: str) -> DataFrame:
 NDJSON_STANDARD_PROPERTIES = ["time", "distinct_id", "$insert_id", "$browser", "mp_country_code"]
 
 
+@in_utc
 def ndjson_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     """NDJSON event exports: latest event per insert id, known properties split from custom ones.
 
@@ -109,6 +112,7 @@ def ndjson_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def csv_report_ingest(spark: SparkSession, root: str) -> DataFrame:
     """CSV install reports: BOM removed, headers normalized, quoted multi-line cells, blank cells null."""
     recs = csv_records(_files(spark, root, ".csv"))

@@ -10,7 +10,7 @@ from riverbed.catalog import read_table, stream_table
 from riverbed.functions.lenient import relative_time
 from riverbed.operators import series
 from riverbed.operators.increments import ts
-from riverbed.session import run_folder
+from riverbed.session import in_utc, run_folder
 
 TAG_VALUES_SCHEMA = StructType(
     [
@@ -31,6 +31,7 @@ def _values(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tag_values")
 
 
+@in_utc
 def latest_values(spark: SparkSession, root: str) -> DataFrame:
     """Current value of each tag with its quality flags."""
     out = series.latest_value(_values(spark, root))
@@ -40,12 +41,14 @@ def latest_values(spark: SparkSession, root: str) -> DataFrame:
 PROBE_TIMES = ["2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z", "2024-03-15T12:00:00Z"]
 
 
+@in_utc
 def value_as_of(spark: SparkSession, root: str, times: list[str] | None = None) -> DataFrame:
     """Recorded value of every point's tag at given times: the latest value at or before each time."""
     points = read_table(spark, root, "pi_points")
     return series.value_as_of(_values(spark, root), points, times or PROBE_TIMES)
 
 
+@in_utc
 def interpolate_series(
     spark: SparkSession,
     root: str,
@@ -58,6 +61,7 @@ def interpolate_series(
     return series.interpolate(values, values, start, end, step_seconds)
 
 
+@in_utc
 def plot_downsample(
     spark: SparkSession,
     root: str,
@@ -69,6 +73,7 @@ def plot_downsample(
     return series.downsample(_values(spark, root), start, end, intervals)
 
 
+@in_utc
 def series_summary(
     spark: SparkSession,
     root: str,
@@ -80,6 +85,7 @@ def series_summary(
     return series.hourly_summary(values, start, end, 3600)
 
 
+@in_utc
 def relative_window_counts(
     spark: SparkSession,
     root: str,
@@ -92,6 +98,7 @@ def relative_window_counts(
     return series.count_in_window(_values(spark, root), relative_time(start, now_ts), relative_time(end, now_ts))
 
 
+@in_utc
 def recorded_values_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Recorded tag values appended from a stream, exact re-reads dropped, late rows kept.
 
@@ -140,6 +147,7 @@ def unreachable_elements(elements: DataFrame, tree: DataFrame) -> DataFrame:
     return elements.join(tree.select("element_id"), on="element_id", how="left_anti")
 
 
+@in_utc
 def asset_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """The asset element tree flattened to rows with parent, depth and computed path.
 
@@ -153,6 +161,7 @@ def asset_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return tree
 
 
+@in_utc
 def overlapping_frames(
     spark: SparkSession,
     root: str,
@@ -174,6 +183,7 @@ def _trim_space(c):
     return F.regexp_replace(F.coalesce(c, F.lit("")), r"^\s+|\s+$", "")
 
 
+@in_utc
 def point_type_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Points counted by the first word of their descriptor (else 'Unknown') and by unit, largest first."""
     points = read_table(spark, root, "pi_points")
@@ -184,6 +194,7 @@ def point_type_catalog(spark: SparkSession, root: str) -> DataFrame:
     return counts.orderBy(F.col("count_points").desc(), "point_type", "engineering_units")
 
 
+@in_utc
 def recent_parents(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """The k most recently modified elements, to bound a fan-out; ties by element id."""
     elements = read_table(spark, root, "asset_elements")

@@ -9,7 +9,7 @@ from riverbed.catalog import read_table
 from riverbed.functions.lenient import binary_encoding, to_binary_lenient, utf8_text
 from riverbed.operators.cursors import CursorStore
 from riverbed.operators.increments import capped_batch, ts
-from riverbed.session import ensure_checkpoint_dir, run_folder
+from riverbed.session import ensure_checkpoint_dir, in_utc, run_folder
 from riverbed.sources import hl7 as H
 
 
@@ -25,6 +25,7 @@ def _segments(spark: SparkSession, root: str) -> DataFrame:
     return H.segments(_messages(spark, root))
 
 
+@in_utc
 def hl7_messages(spark: SparkSession, root: str) -> DataFrame:
     """Batch files split into messages (CR, LF, CRLF or base64 bodies; batch wrappers dropped)."""
     msgs = H.with_delimiters(_messages(spark, root))
@@ -39,17 +40,20 @@ def hl7_messages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def replaced_byte_files(spark: SparkSession, root: str) -> int:
     """How many files held invalid UTF-8 bytes (replaced by U+FFFD when read)."""
     files = _files(spark, root)
     return files.filter(~F.is_valid_utf8(F.col("content").cast("string"))).count()
 
 
+@in_utc
 def hl7_segments(spark: SparkSession, root: str) -> DataFrame:
     """One row per segment with its fields split by the message's own delimiters."""
     return _segments(spark, root).select("path", "message_index", "segment_index", "segment_type", "fields", "message_id")
 
 
+@in_utc
 def hl7_message_times(spark: SparkSession, root: str) -> DataFrame:
     """Message timestamps (MSH-7) of any precision parsed to UTC instants."""
     msgs = H.with_delimiters(_messages(spark, root))
@@ -61,6 +65,7 @@ def _of_type(segs: DataFrame, kind: str) -> DataFrame:
     return segs.filter(F.col("segment_type") == kind)
 
 
+@in_utc
 def hl7_note_text(spark: SparkSession, root: str) -> DataFrame:
     """Note (NTE) segments with escape sequences decoded at the leaf value."""
     notes = _of_type(_segments(spark, root), "NTE")
@@ -91,6 +96,7 @@ def observations(segs: DataFrame) -> DataFrame:
     )
 
 
+@in_utc
 def hl7_observations(spark: SparkSession, root: str, since: str | None = None, until: str | None = None) -> DataFrame:
     """Observation (OBX) rows of the files modified in ``(since, until]``, appended by file time.
 
@@ -133,11 +139,13 @@ def patients(segs: DataFrame) -> DataFrame:
     )
 
 
+@in_utc
 def hl7_patients(spark: SparkSession, root: str) -> DataFrame:
     """Patient identification (PID) segments as a typed table."""
     return patients(_segments(spark, root)).drop("segment_index")
 
 
+@in_utc
 def hl7_custom_segments(spark: SparkSession, root: str) -> DataFrame:
     """Unknown and Z segments as generic positional fields field_1 to field_25 (raw text)."""
     z = _segments(spark, root).filter(F.col("segment_type").startswith("Z"))
@@ -145,6 +153,7 @@ def hl7_custom_segments(spark: SparkSession, root: str) -> DataFrame:
     return z.select("path", "message_index", "segment_index", "segment_type", "message_id", *cols)
 
 
+@in_utc
 def column_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Declared columns of the custom-segment table that are never populated, in one aggregate pass."""
     table = hl7_custom_segments(spark, root)
@@ -155,6 +164,7 @@ def column_coverage(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("populated", F.col("non_null_rows") > 0)
 
 
+@in_utc
 def hl7_capped_file_batch(
     spark: SparkSession, root: str, since: str = "2024-02-01T00:00:00Z", n: int = 500, window_seconds: int = 86400
 ) -> DataFrame:
@@ -170,6 +180,7 @@ def hl7_capped_file_batch(
     return rows
 
 
+@in_utc
 def observations_with_patient(spark: SparkSession, root: str) -> DataFrame:
     """Each observation enriched with its message's first patient; observations without one are kept."""
     segs = _segments(spark, root)
@@ -214,6 +225,7 @@ def glob_regex(glob: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+@in_utc
 def file_window_scan(
     spark: SparkSession,
     root: str,
@@ -229,6 +241,7 @@ def file_window_scan(
     return out
 
 
+@in_utc
 def lenient_binary(spark: SparkSession, root: str) -> DataFrame:
     """File text decoded to bytes trying base64, then hex, then plain UTF-8."""
     files = _files(spark, root).filter(F.col("length") > 0)
@@ -241,12 +254,14 @@ def lenient_binary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def persisted_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segments parsed once and cut from their lineage (reliable checkpoint) for many tables."""
     ensure_checkpoint_dir(spark)
     return _segments(spark, root).checkpoint(eager=True)
 
 
+@in_utc
 def hl7_all_segment_tables(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """All 23 typed segment tables, written below the run folder from segments parsed once.
 
@@ -288,6 +303,7 @@ def _decoder(data_type: str):
     return lambda rep: H.composite(rep, data_type)
 
 
+@in_utc
 def hl7_composites(spark: SparkSession, root: str) -> DataFrame:
     """Composite-typed fields (CWE, XPN, XAD, CX, XCN, PL and more), each repetition as named components.
 

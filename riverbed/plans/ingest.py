@@ -14,7 +14,7 @@ from riverbed.operators.changes import scd1, scd2, snapshot_history
 from riverbed.operators.fanout import balanced_tasks
 from riverbed.plans.analytics import append_only_ingest
 from riverbed.plans.changes import PRODUCT_STATE, cdc_history_scd2, orders_target, users_target
-from riverbed.session import run_folder
+from riverbed.session import in_utc, run_folder
 
 
 @dataclass(frozen=True)
@@ -85,6 +85,7 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
+@in_utc
 def ingest(spark: SparkSession, root: str, spec: list[IngestEntry], parallelism: int = 4) -> DataFrame:
     """Load every table of ``spec`` in its own mode and write it to its destination folder.
 
@@ -109,11 +110,13 @@ def ingest(spark: SparkSession, root: str, spec: list[IngestEntry], parallelism:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+@in_utc
 def ingest_all_tables(spark: SparkSession, root: str) -> DataFrame:
     """The default spec: snapshot, cdc, cdc-with-deletes and append tables with SCD 1 and SCD 2 destinations."""
     return ingest(spark, root, DEFAULT_SPEC)
 
 
+@in_utc
 def balanced_fanout(spark: SparkSession, root: str, tasks: int = 8) -> DataFrame:
     """DICOM studies assigned to a fixed number of fetch tasks, balancing instance counts."""
     inst = read_table(spark, root, "dicom_instances")

@@ -23,7 +23,7 @@ from riverbed.operators.changes import derive_deletes, scd1
 from riverbed.operators.cursors import CursorStore
 from riverbed.operators.increments import ts
 from riverbed.operators.ordered import with_running_sum
-from riverbed.session import run_folder
+from riverbed.session import in_utc, run_folder
 from riverbed.sources.pages import (
     drain_chains,
     latest_records,
@@ -38,11 +38,13 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_pages")
 
 
+@in_utc
 def page_drain(spark: SparkSession, root: str) -> DataFrame:
     """Each paged read rebuilt from landed pages, stopping a chain at its first repeated page."""
     return drain_chains(_pages(spark, root)).select("page_id", "source", "work_key", "page_no")
 
 
+@in_utc
 def unwrap_pages(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
     """One row per record of each page body, bare array or envelope.
 
@@ -52,6 +54,7 @@ def unwrap_pages(spark: SparkSession, root: str, observation: Observation | None
     return recs.select("page_id", "source", "record_index", F.to_json("_rec").alias("record_json"))
 
 
+@in_utc
 def add_lineage(spark: SparkSession, root: str, run_ts: str = "2024-04-01T00:00:00Z") -> DataFrame:
     """Each landed record stamped with its source, the ingest time and a stable record id.
 
@@ -113,6 +116,7 @@ def crm_objects(pages: DataFrame) -> DataFrame:
     )
 
 
+@in_utc
 def crm_objects_ingest(spark: SparkSession, root: str) -> DataFrame:
     """CRM objects from paged envelopes: typed properties, '' as null, association id arrays.
 
@@ -132,11 +136,13 @@ def crm_deletes(pages: DataFrame) -> DataFrame:
     return derive_deletes(recs, ["endpoint", "id"], archived, cursor).withColumnRenamed("id", "record_id")
 
 
+@in_utc
 def crm_derived_deletes(spark: SparkSession, root: str) -> DataFrame:
     """A delete feed built from CRM records reported as archived; the archive time is the cursor."""
     return crm_deletes(_pages(spark, root)).select("endpoint", "record_id", "deleted_at")
 
 
+@in_utc
 def crm_contacts_current(spark: SparkSession, root: str) -> DataFrame:
     """Current CRM contacts: upserts and derived deletes applied in sequence order.
 
@@ -177,6 +183,7 @@ def crm_contacts_current(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+@in_utc
 def junction_table(spark: SparkSession, root: str) -> DataFrame:
     """Many-to-many contact-to-company bridge keyed ``<contact>_<company>``."""
     contacts = crm_objects(_pages(spark, root)).filter(F.col("endpoint") == "contacts")
@@ -197,6 +204,7 @@ def _children(parents: DataFrame) -> DataFrame:
     ).withColumn("child_id", F.try_variant_get("_c", "$.Id", "bigint"))
 
 
+@in_utc
 def contained_entities_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Contained entity trees flattened to leaf rows carrying every ancestor key.
 
@@ -215,6 +223,7 @@ def contained_entities_ingest(spark: SparkSession, root: str) -> DataFrame:
     return leaves
 
 
+@in_utc
 def parent_child_stamp(spark: SparkSession, root: str) -> DataFrame:
     """Each contained child with its parent's key and name."""
     kids = _children(odata_parents(_pages(spark, root)))
@@ -227,6 +236,7 @@ def parent_child_stamp(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def children_of_changed(spark: SparkSession, root: str, since: str = "2024-03-01T00:00:00Z") -> DataFrame:
     """Children of parents changed since a cursor, each given its parent's cursor.
 
@@ -246,6 +256,7 @@ def children_of_changed(spark: SparkSession, root: str, since: str = "2024-03-01
     )
 
 
+@in_utc
 def select_where_nested(
     spark: SparkSession,
     root: str,
@@ -273,6 +284,7 @@ def select_where_nested(
 # ---- Sheets, reports, usage series, search ----------------------------------
 
 
+@in_utc
 def sheet_values_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ragged sheet cell arrays turned into (row, column, value) rows under a cleaned header.
 
@@ -298,6 +310,7 @@ def sheet_values_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Positional report dimension and metric arrays mapped to typed columns by their headers."""
     pages = parsed_pages(_pages(spark, root), "analytics")
@@ -334,6 +347,7 @@ def report_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def series_to_rows(spark: SparkSession, root: str) -> DataFrame:
     """Series-by-date matrices turned into (date, segment, value) rows, stopping at the shorter array."""
     pages = parsed_pages(_pages(spark, root), "usage")
@@ -363,6 +377,7 @@ def series_to_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def search_results_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Search result pages landed as flat rows, numbered from 0 across pages per query.
 
@@ -407,6 +422,7 @@ def clean_odata_v2(rec):
     return kept
 
 
+@in_utc
 def hr_users_ingest(spark: SparkSession, root: str) -> DataFrame:
     """OData v2 HR users: service keys and deferred links dropped, epoch-text dates decoded.
 
@@ -499,11 +515,13 @@ def survey_answer_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+@in_utc
 def survey_answers(spark: SparkSession, root: str) -> DataFrame:
     """Survey metadata lifted out of each response's values; other entries become answer rows."""
     return survey_answer_rows(survey_responses(_pages(spark, root)))
 
 
+@in_utc
 def survey_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Answer summary per survey question: count and share of each choice."""
     answers = survey_answers(spark, root).filter(F.col("choice_id").isNotNull())
@@ -514,12 +532,14 @@ def survey_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def snake_case_keys(spark: SparkSession, root: str) -> DataFrame:
     """Survey responses with every object key renamed to snake_case, at any depth."""
     responses = survey_responses(_pages(spark, root))
     return responses.select("page_id", "response_index", snake_case_json(F.to_json("_r")).alias("renamed_json"))
 
 
+@in_utc
 def stringify_complex(spark: SparkSession, root: str) -> DataFrame:
     """Polymorphic survey values as text: strings and nulls pass, other values become compact JSON."""
     responses = survey_responses(_pages(spark, root))
@@ -536,6 +556,7 @@ def _approval(text):
     return F.when(t.isin("true", "yes", "1"), F.lit(True)).when(t.isin("false", "no", "0"), F.lit(False))
 
 
+@in_utc
 def explode_children(spark: SparkSession, root: str) -> DataFrame:
     """One row per embedded time record of each user-day, carrying the parent's user and date."""
     pages = parsed_pages(_pages(spark, root), "timesheets").filter(J.is_array("_body"))

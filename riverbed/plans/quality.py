@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.session import in_utc
 from riverbed.catalog import read_table
 from riverbed.functions import json as J
 from riverbed.functions.lenient import (
@@ -30,6 +31,7 @@ def _user_payloads(spark: SparkSession, root: str, objects_only: bool = False) -
     return rows
 
 
+@in_utc
 def lenient_numbers(spark: SparkSession, root: str) -> DataFrame:
     """A score given as a JSON number or text, coerced to integer (truncated), double and decimal."""
     rows = _user_payloads(spark, root).filter(F.col("_v").isNotNull())
@@ -42,12 +44,14 @@ def lenient_numbers(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@in_utc
 def lenient_booleans(spark: SparkSession, root: str) -> DataFrame:
     """Word and digit booleans in any case; an unknown word is null, not true."""
     rows = _user_payloads(spark, root).filter(F.col("_v").isNotNull())
     return rows.select("change_id", to_bool_lenient(J.sub("_v", "isVerified")).alias("is_verified"))
 
 
+@in_utc
 def lenient_datetimes(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct change's cursor text parsed by the first format that fits, to a UTC instant."""
     feed = read_table(spark, root, "change_feed").select("change_id", "cursor_text").dropDuplicates(["change_id"])
@@ -121,6 +125,7 @@ def conform_users(payloads: DataFrame, strict: bool = False) -> DataFrame:
     return out.drop("_v")
 
 
+@in_utc
 def conform_payload(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """User change payloads coerced to the declared user schema; a payload that does not parse gives nulls."""
     return conform_users(_user_payloads(spark, root), strict=strict)
@@ -166,6 +171,7 @@ def object_paths(df: DataFrame, id_col: str, variant_col: str, max_depth: int =
     return out
 
 
+@in_utc
 def schema_drift(spark: SparkSession, root: str, declared: list[str] | None = None) -> DataFrame:
     """Payload paths the declared schema lacks ('extra') and declared paths never seen ('missing')."""
     declared = declared or DECLARED_USER_PATHS

@@ -64,3 +64,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a stateful job (target, log and checkpoint)."""
     return f"{checkpoint_root(spark)}/riverbed/{name}/{uuid.uuid4().hex}"
+
+
+def in_utc(job):
+    """Run a job with the session time zone pinned to UTC, restoring the caller's setting after.
+
+    Spark fixes the time zone of date and time expressions when a DataFrame
+    is built, so the returned DataFrame keeps UTC semantics (UTC dates,
+    zone-less text read as UTC) even if the caller's session uses another zone.
+    """
+    import functools
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        before = spark.conf.get("spark.sql.session.timeZone", None)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            if before is not None and before != "UTC":
+                spark.conf.set("spark.sql.session.timeZone", before)
+
+    return run
