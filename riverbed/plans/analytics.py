@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from riverbed.catalog import read_table, stream_table
+from riverbed.operators import reports
 from riverbed.operators.increments import ts
 from riverbed.operators.sessions import bucket_label, length_buckets, sessions, with_totals
 from riverbed.session import in_utc, run_folder
@@ -53,12 +54,16 @@ def _distinct_events(spark: SparkSession, root: str) -> DataFrame:
 
 def event_report(events: DataFrame) -> DataFrame:
     """Events by UTC date, country and platform: events, distinct users, purchases, revenue (decimal)."""
-    rows = events.filter(F.col("event_type") != "error").withColumn("date", F.to_date("event_time"))
-    return rows.groupBy("date", "country", "platform").agg(
-        F.count("*").alias("event_count"),
-        F.countDistinct("user_id").alias("users"),
-        F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchases"),
-        F.coalesce(F.sum(F.col("revenue").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+    return reports.dimension_report(
+        events,
+        dimensions={"date": reports.utc_date(F.col("event_time")), "country": F.col("country"), "platform": F.col("platform")},
+        metrics={
+            "event_count": F.count("*"),
+            "users": F.countDistinct("user_id"),
+            "purchases": F.count(F.when(F.col("event_type") == "purchase", 1)),
+            "revenue": F.coalesce(F.sum(F.col("revenue").cast("decimal(18,2)")), F.lit(0)).cast("decimal(18,2)"),
+        },
+        where=F.col("event_type") != "error",
     )
 
 
@@ -95,12 +100,12 @@ def restate_report(spark: SparkSession, target: str, events: DataFrame, days: in
 
 
 @in_utc
-def active_users(spark: SparkSession, root: str) -> DataFrame:
-    """Daily active users per platform segment, plus a 'Totals' segment over all platforms."""
-    rows = _events(spark, root).filter(F.col("user_id").isNotNull())
-    rows = rows.select(F.to_date("event_time").alias("date"), F.col("platform").alias("segment"), "user_id")
-    doubled = with_totals(rows, ["date"], "segment")
-    return doubled.groupBy("date", "segment").agg(F.countDistinct("user_id").alias("active_users"))
+def active_users(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """Active users per platform segment, plus a 'Totals' segment, over 1-, 7- or 30-day windows ending each date."""
+    events = _events(spark, root)
+    return reports.active_users(events, "user_id", "event_time", segment="platform", days=days).select(
+        "date", "segment", "active_users"
+    )
 
 
 @in_utc
@@ -120,11 +125,9 @@ def active_users_approx(spark: SparkSession, root: str, relative_error: float =
 
 
 @in_utc
-def new_users(spark: SparkSession, root: str) -> DataFrame:
-    """New users per day: users whose first event ever falls on that day."""
-    rows = _events(spark, root).filter(F.col("user_id").isNotNull())
-    first = rows.groupBy("user_id").agg(F.min("event_time").alias("_first"))
-    return first.groupBy(F.to_date("_first").alias("date")).agg(F.count("*").alias("new_users"))
+def new_users(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """New users per day (or per trailing window of days): users whose first event ever falls in it."""
+    return reports.new_users(_events(spark, root), "user_id", "event_time", days=days)
 
 
 def _user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:

@@ -98,3 +98,18 @@ def test_series_summary_matches_brute_force(spark, root):
     for key, row in want.items():
         for a, b in zip(got[key], row):
             assert (a is None and b is None) or abs(a - b) < 1e-6 * max(1.0, abs(b)), (key, got[key], row)
+
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d, platform
+           FROM product_events WHERE user_id IS NOT NULL),
+s AS (SELECT user_id, d, platform AS segment FROM e UNION SELECT user_id, d, 'Totals' FROM e),
+x AS (SELECT user_id, segment, CAST(d + CAST(i AS INTEGER) AS DATE) AS date FROM s, range(7) t(i))
+SELECT date, segment, count(DISTINCT user_id) AS active_users FROM x GROUP BY date, segment
+"""
+
+
+def test_seven_day_active_users(spark, root):
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(A.active_users(spark, root, days=7), root, ROLLING_ACTIVE_USERS_SQL)

@@ -280,3 +280,30 @@ def test_hl7_capped_file_batch(spark, data_dir, scale):
         b = cands[min(500, len(cands)) - 1][0]
         want = [(p, mi, ct) for ct, p, mi in cands if ct <= b]
     assert_same_rows(HL.hl7_capped_file_batch(spark, root).collect(), want)
+
+
+def _snake(key: str) -> str:
+    return re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", key).replace(" ", "_").lower()
+
+
+def _rename(node):
+    if isinstance(node, dict):
+        return {_snake(k): _rename(v) for k, v in node.items()}
+    if isinstance(node, list):
+        return [_rename(x) for x in node]
+    return node
+
+
+def test_snake_case_keys(spark, root):
+    best = {}
+    for r in R.ok(R.pages(root), "surveys"):
+        body = R._loads(r["body"])
+        resps = ((body or {}).get("result") or {}).get("responses") if isinstance(body, dict) else None
+        for pos, resp in enumerate(resps or []):
+            if isinstance(resp, dict) and resp.get("responseId") is not None:
+                key = (r["page_id"], -pos)
+                if resp["responseId"] not in best or key > best[resp["responseId"]][0]:
+                    best[resp["responseId"]] = (key, resp)
+    want = {(k[0], -k[1]): _rename(resp) for (k, resp) in best.values()}
+    got = {(r["page_id"], r["response_index"]): json.loads(r["renamed_json"]) for r in P.snake_case_keys(spark, root).collect()}
+    assert got == want
