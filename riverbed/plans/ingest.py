@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from riverbed.catalog import INGESTION_MODES, read_table
-from riverbed.operators.changes import scd1, scd2, snapshot_history
+from riverbed.operators.changes import scd1, snapshot_history
 from riverbed.operators.fanout import balanced_tasks
 from riverbed.plans.analytics import append_only_ingest
 from riverbed.plans.changes import PRODUCT_STATE, cdc_history_scd2, orders_target, users_target

@@ -19,10 +19,6 @@ from riverbed.functions.lenient import BASE64_STANDARD, utf8_text
 BATCH_WRAPPERS = ["FHS", "BHS", "BTS", "FTS"]
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def split_on(text: Column, sep: Column) -> Column:
     """Split text on a one-character separator held in a column (empty parts kept)."""
     quoted = F.concat(F.lit("\\Q"), sep, F.lit("\\E"))
