@@ -182,17 +182,21 @@ def hl7_capped_file_batch(
 
 @in_utc
 def observations_with_patient(spark: SparkSession, root: str) -> DataFrame:
-    """Each observation enriched with its message's first patient; observations without one are kept."""
-    segs = _segments(spark, root)
-    obs = observations(segs)
-    pats = patients(segs)
-    first = pats.groupBy("path", "message_index").agg(
-        F.min(F.struct("segment_index", "patient_id", "family_name")).alias("_p")
-    )
-    joined = obs.join(first, on=["path", "message_index"], how="left")
-    return joined.select(
-        "path", "message_index", "segment_index", "code", "value",
-        F.col("_p.patient_id").alias("patient_id"), F.col("_p.family_name").alias("family_name"),
+    """Each observation enriched with its message's first patient; observations without one are kept.
+
+    The patient is in the same message, so the message's first PID segment is
+    picked out before the segments are expanded: no join and no shuffle.
+    """
+    msgs = H.with_delimiters(_messages(spark, root)).withColumn("_pid", H.first_segment_fields("PID"))
+    obs = H.segments(msgs.drop("fs", "cs", "rs", "es", "ss", "msh"), carry=("_pid",)).filter(F.col("segment_type") == "OBX")
+    return obs.select(
+        "path",
+        "message_index",
+        "segment_index",
+        H.value(3, comp=1).alias("code"),
+        H.value(5, rep=1).alias("value"),
+        F.when(F.col("_pid").isNotNull(), H.value(3, comp=1, fields="_pid")).alias("patient_id"),
+        F.when(F.col("_pid").isNotNull(), H.value(5, comp=1, fields="_pid")).alias("family_name"),
     )
 
 

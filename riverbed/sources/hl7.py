@@ -87,16 +87,23 @@ def msh_field(n: int) -> Column:
     return F.when(v != "", v)
 
 
-def segments(msgs: DataFrame) -> DataFrame:
+def first_segment_fields(kind: str) -> Column:
+    """The fields of a message's first segment of a type (split on the message's separator), or null."""
+    first = F.try_element_at(F.filter("segments", lambda s: s.startswith(F.concat(F.lit(kind), F.col("fs")))), F.lit(1))
+    return split_on(first, F.col("fs"))
+
+
+def segments(msgs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per segment: ``segment_index``, ``segment_type`` and ``fields``.
 
     Element i of ``fields`` is HL7 field i: element 0 is the type, and for
     MSH element 1 is the field separator and element 2 the encoding
-    characters. Values are raw text; empty fields are ''.
+    characters. Values are raw text; empty fields are ''. Message-level
+    columns named in ``carry`` are kept on every segment row.
     """
     m = with_delimiters(msgs).withColumn("message_id", msh_field(10))
     rows = m.select(
-        "path", "create_time", "message_index", "message_id", "fs", "cs", "rs", "es", "ss",
+        "path", "create_time", "message_index", "message_id", "fs", "cs", "rs", "es", "ss", *carry,
         F.posexplode("segments").alias("segment_index", "_seg"),
     )
     parts = split_on(F.col("_seg"), F.col("fs"))
@@ -115,6 +122,7 @@ def segments(msgs: DataFrame) -> DataFrame:
         "rs",
         "es",
         "ss",
+        *carry,
     )
 
 
@@ -138,9 +146,9 @@ def decode_escapes(text: Column) -> Column:
     return F.when(decoded != "", decoded)
 
 
-def field(n: int) -> Column:
-    """Field n of a segment row as raw text ('' when absent)."""
-    return F.coalesce(F.try_element_at("fields", F.lit(n + 1)), F.lit(""))
+def field(n: int, fields: str = "fields") -> Column:
+    """Field n of a segment row as raw text ('' when absent); ``fields`` names the field array."""
+    return F.coalesce(F.try_element_at(fields, F.lit(n + 1)), F.lit(""))
 
 
 def repetitions(raw: Column) -> Column:
@@ -156,12 +164,14 @@ def component(raw: Column, k: int) -> Column:
     return F.coalesce(F.try_element_at(split_on(raw, F.col("cs")), F.lit(k)), F.lit(""))
 
 
-def value(n: int, rep: int | None = 1, comp: int | None = None, sub: int | None = None) -> Column:
+def value(
+    n: int, rep: int | None = 1, comp: int | None = None, sub: int | None = None, fields: str = "fields"
+) -> Column:
     """1-based access at any depth: field n, repetition, component, subcomponent, decoded at the leaf.
 
     ``rep=None`` keeps the whole field; ``comp=None`` the whole repetition.
     """
-    v = field(n)
+    v = field(n, fields)
     if rep is not None:
         v = F.coalesce(F.try_element_at(repetitions(v), F.lit(rep)), F.lit(""))
     if comp is not None:

@@ -107,3 +107,16 @@ def test_composites_match_patient_names(spark, root):
     for r in R.patient_rows(root):
         if r[5] is not None:
             assert got[(r[0], r[1])] == r[5]
+
+
+def test_observations_with_patient(spark, root):
+    first_pid = {}
+    for path, mi, si, kind, f, mid, d in R.segment_rows(root):
+        if kind == "PID" and (path, mi) not in first_pid:
+            fs, cs, rs, es, ss = d
+            first_pid[(path, mi)] = (
+                R.decode(R._pick(R._pick(R._field(f, 3), rs, 1), cs, 1), *d),
+                R.decode(R._pick(R._pick(R._field(f, 5), rs, 1), cs, 1), *d),
+            )
+    want = [(o[0], o[1], o[2], o[6], o[9], *first_pid.get((o[0], o[1]), (None, None))) for o in R.observation_rows(root)]
+    assert_same_rows(P.observations_with_patient(spark, root).collect(), want)
