@@ -46,7 +46,7 @@ PACK_TABLES = [
     PackTable("exports", "survey_responses", "riverbed.plans.exports.survey_export_ingest", ("path", "member", "response_id"), None, "append"),
     PackTable("hl7_v2", "observations", "riverbed.plans.hl7.hl7_observations", ("path", "message_index", "segment_index"), "create_time", "append"),
     PackTable("hl7_v2", "patients", "riverbed.plans.hl7.hl7_patients", ("path", "message_index"), "create_time", "append"),
-    PackTable("hl7_v2", "segment_tables", "riverbed.plans.hl7.hl7_all_segment_tables", ("path", "message_index", "segment_index"), "create_time", "append"),
+    PackTable("hl7_v2", "segment_tables", "riverbed.plans.hl7.hl7_all_segment_tables", ("segment_type",), None, "snapshot"),
     PackTable("fhir", "Patient", "riverbed.plans.clinical.fhir_patients", ("patient_id",), "lastUpdated", "cdc"),
     PackTable("fhir", "Observation", "riverbed.plans.clinical.fhir_observations", ("observation_id",), "lastUpdated", "cdc"),
     PackTable("dicomweb", "instances", "riverbed.plans.clinical.dicom_instance_table", ("sop_instance_uid",), "study_date", "cdc"),
