@@ -25,6 +25,7 @@ from riverbed.operators import reports
 from riverbed.operators.increments import ts
 from riverbed.operators.sessions import bucket_label, length_buckets, sessions, with_totals
 from riverbed.session import in_utc, run_folder
+from riverbed.streaming.merge import start_with_rocksdb_state
 
 PRODUCT_EVENTS_SCHEMA = StructType(
     [
@@ -204,14 +205,14 @@ def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "events_dedup")
     stream = stream_table(spark, root, "product_events", PRODUCT_EVENTS_SCHEMA)
     cols = ["uuid", "user_id", "event_type", "event_time", "server_upload_time", "session_id", "revenue"]
-    query = (
+    writer = (
         stream.select(*cols)
         .dropDuplicates(["uuid"])
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
-        .start(f"{folder}/table")
     )
+    query = start_with_rocksdb_state(writer, spark, f"{folder}/table")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/table").select(*cols)
 

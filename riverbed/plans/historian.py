@@ -11,6 +11,7 @@ from riverbed.functions.lenient import relative_time
 from riverbed.operators import series
 from riverbed.operators.increments import ts
 from riverbed.session import in_utc, run_folder
+from riverbed.streaming.merge import start_with_rocksdb_state
 
 TAG_VALUES_SCHEMA = StructType(
     [
@@ -109,13 +110,13 @@ def recorded_values_ingest(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "recorded_values")
     stream = stream_table(spark, root, "tag_values", TAG_VALUES_SCHEMA)
     cols = [f.name for f in TAG_VALUES_SCHEMA.fields]
-    query = (
+    writer = (
         stream.dropDuplicates(cols)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
-        .start(f"{folder}/table")
     )
+    query = start_with_rocksdb_state(writer, spark, f"{folder}/table")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/table").select(*cols)
 
