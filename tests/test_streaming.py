@@ -115,3 +115,17 @@ def test_recorded_values_dedup_over_batches(spark, sf, tmp_path):
     got = historian.recorded_values_ingest(spark, str(landing))
     want = spark.read.parquet(f"{sf}/tag_values.parquet").distinct()
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_compaction_keeps_state_and_later_epochs(spark, sf, tmp_path):
+    landing, parts = _land_in_parts(spark, sf, tmp_path, "change_feed", "batch_id", 3)
+    folder = str(tmp_path / f"target-{uuid.uuid4().hex}")
+    target = ChangeLogTarget(folder, user_changes, C._reduce_users, keys=["record_key"])
+    _add(landing, "change_feed", parts[0], "a.parquet")
+    _add(landing, "change_feed", parts[1], "b.parquet")
+    _run(spark, target, landing)
+    assert target.compact(spark) == 1
+    _add(landing, "change_feed", parts[2], "c.parquet")
+    _run(spark, target, landing)
+    state = target.state(spark).select("record_key", "email", "display_name", "status", "city", "seq_ts", "change_id")
+    assert_matches_sql(state, sf, C.CURRENT_USERS_SQL)
