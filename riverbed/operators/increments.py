@@ -248,3 +248,12 @@ def time_sliced_counts(df: DataFrame, cursor: str, start, end, slice_seconds: in
         slices.join(counts, on="slice_index", how="left")
         .select("slice_start", "slice_end", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows_read"))
     )
+
+
+def auto_lookback_seconds(recent_read_seconds: Sequence[float], factor: float = 1.5, keep: int = 5, cap: int = 3600) -> int:
+    """A lookback sized from how long recent reads took: ``factor`` times the longest of the last
+    ``keep`` reads, at most ``cap`` seconds (rows that landed while a read ran are re-read next time)."""
+    recent = list(recent_read_seconds)[-keep:]
+    if not recent:
+        return 0
+    return int(min(cap, factor * max(recent)))

@@ -68,3 +68,20 @@ def distinct_records(df: DataFrame) -> DataFrame:
         staged = staged.withColumn(f"_{m}_entries", F.array_sort(F.map_entries(m)))
     keys = [c for c in df.columns if c not in maps] + [f"_{m}_entries" for m in maps]
     return staged.dropDuplicates(keys).drop(*[f"_{m}_entries" for m in maps])
+
+
+def enrich_detail(rows: DataFrame, details: DataFrame, keys: list[str], fill: dict[str, str] | None = None) -> DataFrame:
+    """Rows with their detail columns where a detail row exists; rows without one are kept.
+
+    ``fill`` maps a detail column to a row column that supplies its value
+    when the detail is missing or null (for example a parent's field).
+    """
+    detail_cols = [c for c in details.columns if c not in keys]
+    joined = rows.join(details, on=keys, how="left")
+    fill = fill or {}
+    out = [F.col(c) for c in rows.columns]
+    for c in detail_cols:
+        if c in rows.columns:
+            continue
+        out.append((F.coalesce(F.col(c), F.col(fill[c])) if c in fill else F.col(c)).alias(c))
+    return joined.select(*out)

@@ -285,20 +285,24 @@ def select_where_nested(
 
 
 @in_utc
-def sheet_values_ingest(spark: SparkSession, root: str) -> DataFrame:
+def sheet_values_ingest(spark: SparkSession, root: str, header: bool = True) -> DataFrame:
     """Ragged sheet cell arrays turned into (row, column, value) rows under a cleaned header.
 
     Short rows pad with '' and cells beyond the header are dropped; the
-    first data row is row 2.
+    first data row is row 2. Without a header row every row is kept whole as
+    ``values`` with its 1-based ``row_index``.
     """
     pages = parsed_pages(_pages(spark, root), "sheets")
     grid = pages.select("page_id", "work_key", F.try_variant_get("_body", "$.values", "array<array<string>>").alias("_g"))
     grid = grid.filter(F.col("_g").isNotNull() & (F.size("_g") > 0))
-    header = F.transform(
+    if not header:
+        rows = grid.select("page_id", "work_key", F.posexplode("_g").alias("_r", "values"))
+        return rows.select("page_id", "work_key", (F.col("_r") + 1).cast("int").alias("row_index"), "values")
+    header_cells = F.transform(
         F.col("_g")[0], lambda h, i: F.named_struct(F.lit("i"), i, F.lit("name"), clean_header(h, i))
     )
     rows = grid.select(
-        "page_id", "work_key", header.alias("_h"), F.posexplode(F.slice("_g", 2, 1 << 30)).alias("_r", "_row")
+        "page_id", "work_key", header_cells.alias("_h"), F.posexplode(F.slice("_g", 2, 1 << 30)).alias("_r", "_row")
     )
     cells = rows.select("page_id", "work_key", (F.col("_r") + 2).cast("int").alias("row_index"), "_row", F.explode("_h").alias("_col"))
     return cells.select(
