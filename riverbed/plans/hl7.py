@@ -11,6 +11,7 @@ from riverbed.operators.cursors import CursorStore
 from riverbed.operators.increments import capped_batch, ts
 from riverbed.session import ensure_checkpoint_dir, in_utc, run_folder
 from riverbed.sources import hl7 as H
+from riverbed.streaming.merge import append_increment
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -112,10 +113,10 @@ def hl7_observations(spark: SparkSession, root: str, since: str | None = None, u
     obs = observations(H.segments(H.messages(files)))
     folder = run_folder(spark, "hl7_observations")
     window_key = f"{since or 'start'}_{until or 'end'}".replace(":", "")
-    obs.write.mode("overwrite").parquet(f"{folder}/increment={window_key}")
+    append_increment(obs, f"{folder}/table", window_key)
     top = files.agg(F.max("modification_time").alias("m")).first()["m"]
     CursorStore(spark, f"{folder}/_cursor").save("hl7_files", top)
-    return spark.read.parquet(f"{folder}/increment={window_key}")
+    return spark.read.parquet(f"{folder}/table/increment={window_key}")
 
 
 def patients(segs: DataFrame) -> DataFrame:
