@@ -51,7 +51,7 @@ def unwrap_pages(spark: SparkSession, root: str, observation: Observation | None
     Pass an ``Observation`` to count the pages whose body does not parse.
     """
     recs = page_records(_pages(spark, root), observation)
-    return recs.select("page_id", "source", "record_index", F.to_json("_rec").alias("record_json"))
+    return recs.select("page_id", "source", "record_index", F.col("_raw").alias("record_json"))
 
 
 @in_utc

@@ -73,8 +73,18 @@ def page_records(pages: DataFrame, observation: Observation | None = None) -> Da
         )
     candidates = [F.when(J.is_array("_body"), J.array("_body"))] + [J.array("_body", *p) for p in RECORD_PATHS]
     records = F.coalesce(*candidates)
-    return parsed.select("*", F.posexplode(records).alias("record_index", "_rec")).withColumn(
-        "record_index", F.col("record_index").cast("int")
+    # The same records as JSON text in the body's own spelling (key order and number forms kept).
+    raw_paths = [F.when(J.is_array("_body"), F.col("body"))] + [
+        F.when(J.array("_body", *p).isNotNull(), F.get_json_object("body", "$." + ".".join(p))) for p in RECORD_PATHS
+    ]
+    raw = F.from_json(F.coalesce(*raw_paths), "array<string>")
+    zipped = F.arrays_zip(records.alias("rec"), raw.alias("raw"))
+    exploded = parsed.select("*", F.posexplode(zipped).alias("record_index", "_z"))
+    return exploded.select(
+        *parsed.columns,
+        F.col("record_index").cast("int").alias("record_index"),
+        F.col("_z.rec").alias("_rec"),
+        F.coalesce(F.col("_z.raw"), F.to_json(F.col("_z.rec"))).alias("_raw"),
     )
 
 
