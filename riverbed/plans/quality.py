@@ -146,28 +146,34 @@ DECLARED_USER_PATHS = [
 ]
 
 
-def object_paths(df: DataFrame, id_col: str, variant_col: str, max_depth: int = 32) -> DataFrame:
+def object_paths(df: DataFrame, id_col: str, variant_col: str, max_depth: int = 64) -> DataFrame:
     """Every object-key path of each document, keys joined by '.', descending into objects only.
 
-    Levels are expanded one at a time until no object is left (bounded by the
-    documents' nesting depth); each level is a distributed explode.
+    Levels are expanded one at a time until no object is left (bounded by
+    the documents' nesting depth); each level is a distributed explode of
+    the previous level's objects, materialized once with a reliable
+    checkpoint so later levels and the emptiness test do not recompute it.
     """
+    from riverbed.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     level = df.select(id_col, F.lit(None).cast("string").alias("path"), F.col(variant_col).alias("_node"))
-    out = None
+    found = []
     for _ in range(max_depth):
         entries = J.object_entries(F.col("_node"))
-        kids = level.filter(J.is_object("_node")).select(
-            id_col, "path", F.explode(entries).alias("_k", "_child")
-        ).select(
+        kids = level.filter(J.is_object("_node")).select(id_col, "path", F.explode(entries).alias("_k", "_child"))
+        kids = kids.select(
             id_col,
             F.when(F.col("path").isNull(), F.col("_k")).otherwise(F.concat_ws(".", "path", "_k")).alias("path"),
             F.col("_child").alias("_node"),
-        )
-        found = kids.select(id_col, "path")
-        out = found if out is None else out.unionByName(found)
+        ).checkpoint(eager=True)
+        found.append(kids.select(id_col, "path"))
         level = kids.filter(J.is_object("_node"))
         if level.isEmpty():
             break
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
     return out
 
 
