@@ -122,7 +122,10 @@ def hl7_observations(spark: SparkSession, root: str, since: str | None = None, u
 def patients(segs: DataFrame) -> DataFrame:
     """The PID table of a segments DataFrame."""
     pid = _of_type(segs, "PID")
-    ids = F.transform(H.repetitions(H.field(3)), lambda r: H.decode_escapes(H.component(r, 1)))
+    # An empty field has no repetitions, so it gives an empty list.
+    ids = F.when(H.field(3) == "", F.array().cast("array<string>")).otherwise(
+        F.transform(H.repetitions(H.field(3)), lambda r: H.decode_escapes(H.component(r, 1)))
+    )
     return pid.select(
         "path",
         "message_index",

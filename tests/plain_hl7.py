@@ -135,7 +135,8 @@ def patient_rows(root):
         def val(n, comp):
             return decode(_pick(_pick(_field(f, n), rs, 1), cs, comp), fs, cs, rs, es, ss)
 
-        ids = [decode(_pick(r, cs, 1), fs, cs, rs, es, ss) for r in (_field(f, 3).split(rs) if rs else [_field(f, 3)])]
+        raw_ids = _field(f, 3)
+        ids = [decode(_pick(r, cs, 1), fs, cs, rs, es, ss) for r in (raw_ids.split(rs) if rs else [raw_ids])] if raw_ids else []
         bd = _field(f, 7).strip()[:8]
         try:
             birth = dt.datetime.strptime(bd, "%Y%m%d").date() if re.fullmatch(r"\d{8}", bd) else None
