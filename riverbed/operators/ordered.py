@@ -156,3 +156,35 @@ def with_running_sum(
     joined = local.join(totals, on=[_SEG] + keys, how="left")
     kept = [F.col(c) for c in df.columns if c != "_val"]
     return joined.select(*kept, (F.col("_local") + F.col("_carry")).cast("long").alias(out))
+
+
+def with_running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = the greatest non-null ``value`` over the rows of the same key up to and including this one.
+
+    ``value`` may be a struct, so the greatest carries whole rows (for
+    example the latest reading by time). Rows equal in ``order`` may be
+    taken in any order.
+    """
+    keys, order = list(keys), list(order)
+    staged = df.withColumn("_val", value if not isinstance(value, str) else F.col(value))
+    ranged = ranged_segments(staged, keys, order, partitions)
+    w = (
+        Window.partitionBy(_SEG, *keys)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = ranged.select("*", F.max("_val").over(w).alias("_local"))
+    tops = ranged.groupBy(_SEG, *keys).agg(F.max("_val").alias("_seg_max"))
+    # One row per (segment, key): bounded by the partition count for each key.
+    tw = (Window.partitionBy(*keys) if keys else Window).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select(_SEG, *keys, F.max("_seg_max").over(tw).alias("_carry"))
+    joined = local.join(tops, on=[_SEG] + keys, how="left")
+    kept = [F.col(c) for c in df.columns]
+    return joined.select(*kept, F.greatest(F.col("_local"), F.col("_carry")).alias(out))
