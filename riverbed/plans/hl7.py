@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.catalog import read_table
@@ -27,9 +27,20 @@ def _segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 @in_utc
-def hl7_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Batch files split into messages (CR, LF, CRLF or base64 bodies; batch wrappers dropped)."""
-    msgs = H.with_delimiters(_messages(spark, root))
+def hl7_messages(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
+    """Batch files split into messages (CR, LF, CRLF or base64 bodies; batch wrappers dropped).
+
+    Pass an ``Observation`` to count the files read and those holding invalid
+    UTF-8 bytes (replaced when read); it is filled when the result is computed.
+    """
+    files = _files(spark, root)
+    if observation is not None:
+        files = files.observe(
+            observation,
+            F.count(F.lit(1)).alias("files"),
+            F.count(F.when(~F.is_valid_utf8(F.col("content").cast("string")), 1)).alias("files_with_replaced_bytes"),
+        )
+    msgs = H.with_delimiters(H.messages(files))
     return msgs.select(
         "path",
         "message_index",

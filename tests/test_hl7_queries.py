@@ -120,3 +120,20 @@ def test_observations_with_patient(spark, root):
             )
     want = [(o[0], o[1], o[2], o[6], o[9], *first_pid.get((o[0], o[1]), (None, None))) for o in R.observation_rows(root)]
     assert_same_rows(P.observations_with_patient(spark, root).collect(), want)
+
+
+def test_message_job_counts_files_with_replaced_bytes(spark, root):
+    from pyspark.sql import Observation
+
+    import pyarrow.parquet as pq
+
+    obs = Observation("hl7_files")
+    P.hl7_messages(spark, root, observation=obs).collect()
+    files = pq.read_table(f"{root}/hl7_files.parquet").to_pylist()
+    bad = 0
+    for f in files:
+        try:
+            f["content"].decode("utf-8")
+        except UnicodeDecodeError:
+            bad += 1
+    assert obs.get == {"files": len(files), "files_with_replaced_bytes": bad}
