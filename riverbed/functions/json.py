@@ -83,6 +83,3 @@ def object_entries(v: Column | str, *keys: str | int) -> Column:
     """The object at a path as ``map<string, variant>``; null when absent or not an object."""
     return F.try_variant_get(_col(v), path(*keys), "map<string,variant>")
 
-
-def compact_json(v: Column | str) -> Column:
-    return F.to_json(_col(v))

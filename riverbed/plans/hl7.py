@@ -53,12 +53,6 @@ def hl7_messages(spark: SparkSession, root: str, observation: Observation | None
 
 
 @in_utc
-def replaced_byte_files(spark: SparkSession, root: str) -> int:
-    """How many files held invalid UTF-8 bytes (replaced by U+FFFD when read)."""
-    files = _files(spark, root)
-    return files.filter(~F.is_valid_utf8(F.col("content").cast("string"))).count()
-
-
 @in_utc
 def hl7_segments(spark: SparkSession, root: str) -> DataFrame:
     """One row per segment with its fields split by the message's own delimiters."""

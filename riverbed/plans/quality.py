@@ -68,10 +68,6 @@ def scalar_text(v: Column) -> Column:
     return F.when(~_is_container(v), J.variant_text(v))
 
 
-USER_DECLARED_KEYS = ["id", "email", "displayName", "status", "updatedAt", "score", "isVerified", "address", "tags"]
-ADDRESS_KEYS = ["city", "postalCode"]
-
-
 def conform_users(payloads: DataFrame, strict: bool = False) -> DataFrame:
     """Coerce parsed user payloads (column ``_v``) to the declared user schema.
 

@@ -155,10 +155,6 @@ def repetitions(raw: Column) -> Column:
     return split_on(raw, F.col("rs"))
 
 
-def first_repetition(raw: Column) -> Column:
-    return F.element_at(repetitions(raw), 1)
-
-
 def component(raw: Column, k: int) -> Column:
     """Component k (1-based) of a field value, raw; '' when absent."""
     return F.coalesce(F.try_element_at(split_on(raw, F.col("cs")), F.lit(k)), F.lit(""))
