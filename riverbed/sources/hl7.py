@@ -142,7 +142,8 @@ def decode_escapes(text: Column) -> Column:
     for letter, repl in (("F", F.col("fs")), ("S", F.col("cs")), ("T", F.col("ss")), ("R", F.col("rs")), ("H", F.lit("")), ("N", F.lit(""))):
         out = F.replace(out, seq(letter), repl)
     out = F.replace(out, seq("E"), es)
-    decoded = F.when(es != "", out).otherwise(text)
+    # Most values hold no escape character; they skip the replacements.
+    decoded = F.when((es != "") & (F.instr(text, es) > 0), out).otherwise(text)
     return F.when(decoded != "", decoded)
 
 
