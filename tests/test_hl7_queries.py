@@ -137,3 +137,20 @@ def test_message_job_counts_files_with_replaced_bytes(spark, root):
         except UnicodeDecodeError:
             bad += 1
     assert obs.get == {"files": len(files), "files_with_replaced_bytes": bad}
+
+
+def test_composites_match_identifiers_and_addresses(spark, root):
+    comps = P.hl7_composites(spark, root).filter(F.col("field").isin("PID-3", "PID-11")).collect()
+    ids, cities = {}, {}
+    for r in comps:
+        key = (r["path"], r["message_index"])
+        if r["field"] == "PID-3":
+            ids.setdefault(key, {})[r["repetition"]] = r["components"].get("id_number")
+        elif r["repetition"] == 0:
+            cities[key] = r["components"].get("city")
+    for p in R.patient_rows(root):
+        key = (p[0], p[1])
+        want_ids = [i for i in p[4] if i is not None]
+        got_ids = [v for _, v in sorted(ids.get(key, {}).items()) if v is not None]
+        assert got_ids == want_ids, key
+        assert cities.get(key) == p[10], key
