@@ -23,8 +23,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "river
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
-        # Checkpoints cut lineage for one job; let Spark remove them once unreferenced.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in UTC_SETTINGS.items():
         builder = builder.config(key, value)
