@@ -15,6 +15,7 @@ INGESTION_MODES = ("snapshot", "cdc", "cdc_with_deletes", "append")
 
 
 def table_path(root: str, name: str) -> str:
+    """Where a landed table lives below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -27,10 +27,12 @@ def variant_type(v: Column | str) -> Column:
 
 
 def is_object(v: Column | str) -> Column:
+    """True when the variant holds a JSON object (false for null and other kinds)."""
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
 
 def is_array(v: Column | str) -> Column:
+    """True when the variant holds a JSON array (false for null and other kinds)."""
     return F.coalesce(variant_type(v).startswith("ARRAY"), F.lit(False))
 
 

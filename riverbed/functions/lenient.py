@@ -44,6 +44,7 @@ def to_decimal_lenient(text: Column | str, precision: int = 18, scale: int = 2)
 
 
 def to_double_lenient(text: Column | str) -> Column:
+    """Number text to a double; null if not a number."""
     return numeric_text(text).try_cast("double")
 
 
@@ -56,6 +57,7 @@ def to_long_lenient(text: Column | str) -> Column:
 
 
 def to_int_lenient(text: Column | str) -> Column:
+    """Number text to an int, truncating toward zero; null if not a number or out of range."""
     return to_long_lenient(text).try_cast("int")
 
 
@@ -212,6 +214,7 @@ DICOM_UID = r"^(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*))*$"
 
 
 def valid_dicom_uid(c: Column | str) -> Column:
+    """Whether text is a valid DICOM UID (false for null)."""
     c = _col(c)
     return F.coalesce(c.rlike(DICOM_UID) & (F.length(c) <= 64), F.lit(False))
 

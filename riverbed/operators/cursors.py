@@ -19,6 +19,8 @@ CURSOR_SCHEMA = StructType(
 
 
 class CursorStore:
+    """Saved cursors of the tables a job reads, one version folder per save."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")

@@ -38,6 +38,7 @@ def sessions(events: DataFrame, user: str, ts: str, tiebreak: str, gap_seconds:
 
 
 def bucket_label(lo: int, hi: int | None) -> str:
+    """The label of a length bucket: '<lo>s-<hi>s', or '<lo>s+' for the open last bucket."""
     return f"{lo}s-{hi}s" if hi is not None else f"{lo}s+"
 
 

@@ -79,12 +79,16 @@ def _rows(path: str, wanted: dict[str, str]) -> Iterator[tuple]:
 
 
 class FilePartition(InputPartition):
+    """One unit of read work: the page files one task reads."""
+
     def __init__(self, files: list[str]):
         super().__init__(files)
         self.files = files
 
 
 class LandedPagesReader(DataSourceReader):
+    """Batch reader: one partition per file, equality filters on feed columns applied while reading."""
+
     def __init__(self, options: dict):
         self.path = options["path"]
         self.wanted: dict[str, str] = {}
@@ -105,6 +109,8 @@ class LandedPagesReader(DataSourceReader):
 
 
 class LandedPagesStreamReader(DataSourceStreamReader):
+    """Stream reader whose offset is the number of landed files, in name order."""
+
     def __init__(self, options: dict):
         self.path = options["path"]
 
@@ -128,6 +134,8 @@ class LandedPagesStreamReader(DataSourceStreamReader):
 
 
 class LandedPagesSource(DataSource):
+    """The ``landed_pages`` format: API response pages landed as NDJSON files."""
+
     @classmethod
     def name(cls) -> str:
         return "landed_pages"

@@ -153,6 +153,7 @@ def field(n: int, fields: str = "fields") -> Column:
 
 
 def repetitions(raw: Column) -> Column:
+    """The repetitions of a raw field value, split on the message's repetition separator."""
     return split_on(raw, F.col("rs"))
 
 

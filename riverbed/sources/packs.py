@@ -16,6 +16,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 @dataclass(frozen=True)
 class PackTable:
+    """One table a source pack provides: the job that builds it and its keys, cursor and mode."""
+
     pack: str
     table: str
     job: str
