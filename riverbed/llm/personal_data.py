@@ -47,7 +47,11 @@ _HINTS = {
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|debit|iban|karte|carte|tarjeta)\b",
 }
 _AROUND = 24
-_FEATURES = ("digits", "length", "separators", "plus", "parentheses", "luhn", "dotted", "at_sign", "hint", "own_line", "is_email", "is_phone", "is_card", "groups")
+
+
+def _record(**fields: Column) -> Column:
+    """A struct with the given field names, also inside array functions."""
+    return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
 
 
 def _positions(text: Column, pattern: str) -> Column:
@@ -60,10 +64,10 @@ def _positions(text: Column, pattern: str) -> Column:
         start = done["at"] + F.get(gaps, i)
         match = F.get(found, i)
         end = start + F.length(match)
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(match.alias("value"), start.alias("start"), end.alias("end")))).alias("spans"))
+        return _record(at=end, spans=F.concat(done["spans"], F.array(_record(value=match, start=start, end=end))))
 
     none = F.array().cast("array<struct<value:string,start:int,end:int>>")
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("at"), none.alias("spans")), step)
+    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), _record(at=F.lit(0), spans=none), step)
     return F.when(F.size(found) > 0, walked["spans"]).otherwise(none)
 
 
@@ -98,7 +102,7 @@ def base_spans(text: Column) -> Column:
 
     def of_kind(rank: int, kind: str) -> Column:
         spans = F.filter(_positions(text, _BASE[kind]), lambda s: _valid(kind, s["value"]))
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end")))
+        return F.transform(spans, lambda s: _record(start=s["start"], rank=F.lit(rank), end=s["end"]))
 
     return F.array_sort(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(KINDS)]))
 
@@ -109,13 +113,13 @@ def candidates(text: Column) -> Column:
     def of_kind(kind: str, pattern: str) -> Column:
         def described(s: Column) -> Column:
             before = F.greatest(s["start"] - _AROUND, F.lit(0))
-            return F.struct(
-                F.lit(kind).alias("kind"),
-                s["start"].alias("start"),
-                s["end"].alias("end"),
-                s["value"].alias("value"),
-                F.substring(text, before + 1, s["start"] - before).alias("before"),
-                F.substring(text, s["end"] + 1, F.lit(_AROUND)).alias("after"),
+            return _record(
+                kind=F.lit(kind),
+                start=s["start"],
+                end=s["end"],
+                value=s["value"],
+                before=F.substring(text, before + 1, s["start"] - before),
+                after=F.substring(text, s["end"] + 1, F.lit(_AROUND)),
             )
 
         return F.transform(_positions(text, pattern), described)
@@ -124,7 +128,7 @@ def candidates(text: Column) -> Column:
 
 
 def _described(spans: DataFrame) -> DataFrame:
-    """Add the features of the candidates (kind, value, before, after)."""
+    """Add ``features``, the numbers that describe a candidate (kind, value, before, after)."""
     value, digits = F.col("value"), _digits(F.col("value"))
     hint = F.lit(False)
     for kind, words in _HINTS.items():
@@ -145,10 +149,8 @@ def _described(spans: DataFrame) -> DataFrame:
         "is_card": F.col("kind") == "card",
         "groups": F.size(F.split(value, r"[^0-9A-Za-z]+")),
     }
-    return spans.withColumns({f"f_{name}": c.cast("double") for name, c in numbers.items()})
-
-
-_ASSEMBLER = VectorAssembler(inputCols=[f"f_{name}" for name in _FEATURES], outputCol="features")
+    wide = spans.withColumns({f"f_{name}": c.cast("double") for name, c in numbers.items()})
+    return VectorAssembler(inputCols=[f"f_{name}" for name in numbers], outputCol="features").transform(wide)
 
 
 @dataclass(frozen=True)
@@ -178,7 +180,7 @@ def fit_judge(texts: DataFrame, max_rows: int = 20_000, precision: float = 0.98)
     A fifth of the examples, by hash, is kept for the calibration. Returns None if
     there is nothing to tell apart, or if no score has the wanted precision.
     """
-    examples = _ASSEMBLER.transform(_described(_loose_examples(texts, max_rows))).select("features", "label", "value", "before").cache()
+    examples = _described(_loose_examples(texts, max_rows)).select("features", "label", "value", "before").cache()
     held = F.pmod(F.xxhash64("value", "before"), F.lit(5)) == 0
     train = examples.filter(~held)
     if train.select("label").distinct().count() < 2:
@@ -205,7 +207,7 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge | None, text_col: str =
     or empty text has no spans. An existing column named ``out`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    plain = F.transform(base_spans(text), lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), F.lit(True).alias("base")))
+    plain = F.transform(base_spans(text), lambda s: _record(start=s["start"], rank=s["rank"], end=s["end"], base=F.lit(True)))
     found = docs.withColumn(out, plain)
     if judge is None:
         return found
@@ -213,7 +215,7 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge | None, text_col: str =
     # Spans depend on the text alone, so equal texts are judged once, under the hash of their text.
     free = F.filter(candidates(text), lambda c: ~F.exists(out, lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
     open_ = found.select(F.sha2(text, 256).alias("_text"), F.explode(free).alias("c")).select("_text", "c.*").distinct()
-    scored = judge.trees.transform(_ASSEMBLER.transform(_described(open_)))
+    scored = judge.trees.transform(_described(open_))
     accepted = scored.filter(vector_to_array("probability")[1] >= judge.threshold)
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int") - 1
     spans = accepted.groupBy("_text").agg(F.collect_set(F.struct((F.col("start") - F.col("end")).alias("size"), "start", rank.alias("rank"), "end")).alias("_more"))
@@ -226,7 +228,7 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge | None, text_col: str =
 
         return F.aggregate(F.array_sort(more), F.slice(more, 1, 0), add)
 
-    more = F.transform(without_overlaps(F.col("_more")), lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), F.lit(False).alias("base")))
+    more = F.transform(without_overlaps(F.col("_more")), lambda s: _record(start=s["start"], rank=s["rank"], end=s["end"], base=F.lit(False)))
     joined = found.withColumn("_key", F.sha2(text, 256)).join(spans, F.col("_key") == F.col("_text"), "left")
     both = F.when(F.col("_more").isNull(), F.col(out)).otherwise(F.array_sort(F.concat(out, more)))
     return joined.withColumn(out, both).select(*found.columns)
@@ -239,9 +241,9 @@ def redacted(text: Column, spans: Column) -> Column:
     def step(done: Column, s: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         name = F.when(s["start"] >= done["at"], F.get(names, s["rank"])).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], gap, name).alias("text"))
+        return _record(at=F.greatest(done["at"], s["end"]), text=F.concat(done["text"], gap, name))
 
-    walked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step)
+    walked = F.aggregate(spans, _record(at=F.lit(0), text=F.lit("")), step)
     rest = F.transform(F.array(walked), lambda w: F.concat(w["text"], F.substring(text, w["at"] + 1, F.length(text))))[0]
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
