@@ -50,10 +50,16 @@ def to_double_lenient(text: Column | str) -> Column:
 
 def to_long_lenient(text: Column | str) -> Column:
     """Number text to a long, truncating toward zero ('3.9' gives 3, '-3.9' gives -3)."""
-    exact = numeric_text(text).try_cast("decimal(38,10)")
-    as_double = numeric_text(text).try_cast("double")
-    truncated = F.coalesce(exact, F.when(F.abs(as_double) < F.lit(9.2e18), as_double))
-    return truncated.try_cast("long")
+    number = numeric_text(text)
+    whole = F.regexp_extract(number, r"^([+-]?[0-9]+)(?:\.[0-9]*)?$", 1)
+    as_double = number.try_cast("double")
+    return F.coalesce(
+        F.when(number.rlike(r"^[+-]?\.[0-9]+$"), F.lit(0).cast("long")),
+        F.when(whole != "", whole.try_cast("decimal(38,0)").try_cast("long")),
+        # With an exponent.
+        number.try_cast("decimal(38,10)").try_cast("long"),
+        F.when(F.abs(as_double) < F.lit(9.2e18), as_double).try_cast("long"),
+    )
 
 
 def to_int_lenient(text: Column | str) -> Column:

@@ -37,6 +37,15 @@ def parse_instant(value: str | dt.datetime) -> dt.datetime:
     return dt.datetime.fromisoformat(value.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
 
 
+def instant_from_micros(micros: int | None) -> dt.datetime | None:
+    """Microseconds since 1970 as an aware UTC datetime.
+
+    Timestamps are fetched this way because a fetched timestamp arrives in the
+    time zone of the Python process, without saying so.
+    """
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def cursor_increment(df: DataFrame, cursor: str, since, ceiling, keep_null: bool = True) -> DataFrame:
     """Rows with ``since < cursor <= ceiling``; null cursors pass through when ``keep_null``.
 
@@ -57,12 +66,9 @@ def lookback_increment(df: DataFrame, cursor: str, since, lookback_seconds: int,
 
 def next_cursor(selected: DataFrame, cursor: str, since) -> dt.datetime | None:
     """The greater of ``since`` and the largest selected cursor; never moves back."""
-    top = selected.agg(F.max(cursor).alias("m")).first()["m"]
+    top = instant_from_micros(selected.agg(F.unix_micros(F.max(cursor))).first()[0])
     floor = parse_instant(since)
-    if top is None:
-        return floor
-    top = top.replace(tzinfo=dt.timezone.utc) if top.tzinfo is None else top
-    return max(floor, top)
+    return floor if top is None else max(floor, top)
 
 
 def window_starts(cursor: Column, origin_micros: int, width_seconds: int) -> Column:
@@ -82,10 +88,9 @@ def windowed_increment(
     rows with their ``window_start`` and the end of the last read window
     (the next cursor).
     """
-    low = df.agg(F.min(cursor).alias("m")).first()["m"]
+    low = instant_from_micros(df.agg(F.unix_micros(F.min(cursor))).first()[0])
     if low is None:
         return df.filter(F.lit(False)).withColumn("window_start", F.col(cursor)), None
-    low = low.replace(tzinfo=dt.timezone.utc) if low.tzinfo is None else low
     origin = low.replace(hour=0, minute=0, second=0, microsecond=0)
     limit = parse_instant(run_start) - dt.timedelta(seconds=lag_seconds)
     whole = int((limit - origin).total_seconds() // width_seconds)
@@ -124,11 +129,10 @@ def capped_batch(
         raise ValueError("ties must be 'extend' or 'trim'")
     c = F.col(cursor)
     candidates = df.filter(c.isNotNull() & (c > ts(since)))
-    top = candidates.select(cursor).orderBy(c.asc()).limit(n).agg(F.max(cursor).alias("b"), F.count("*").alias("k")).first()
-    boundary = top["b"]
+    top = candidates.select(cursor).orderBy(c.asc()).limit(n).agg(F.unix_micros(F.max(cursor)).alias("b"), F.count("*").alias("k")).first()
+    boundary = instant_from_micros(top["b"])
     if boundary is None:
         return candidates.filter(F.lit(False)), None
-    boundary = boundary.replace(tzinfo=dt.timezone.utc) if boundary.tzinfo is None else boundary
     if ties == "extend":
         return candidates.filter(c <= ts(boundary)), boundary
     rows = candidates.filter(c < ts(boundary))
@@ -145,15 +149,14 @@ def per_key_increment(
     """Rows past each key's own high-water mark, and the updated marks.
 
     A key without a stored mark reads every non-null cursor; a key with a
-    mark and no new rows keeps its mark. The marks table has one row per
-    tracked key (a handful of source tables), so it is broadcast.
+    mark and no new rows keeps its mark.
     """
     spark = df.sparkSession
     schema = StructType([StructField(key, StringType()), StructField("mark", TimestampType())])
     mark_rows = [(k, parse_instant(v) if v is not None else None) for k, v in marks.items()]
     marks_df = spark.createDataFrame(mark_rows, schema)
     c = F.col(cursor)
-    joined = df.filter(c.isNotNull()).join(F.broadcast(marks_df), on=key, how="left")
+    joined = df.filter(c.isNotNull()).join(marks_df, on=key, how="left")
     read = joined.filter(F.col("mark").isNull() | (c > F.col("mark")))
     stats = read.groupBy(key).agg(F.count("*").alias("rows_read"), F.max(cursor).alias("_top"))
     present = df.select(key).filter(F.col(key).isNotNull()).distinct()
@@ -250,10 +253,11 @@ def time_sliced_counts(df: DataFrame, cursor: str, start, end, slice_seconds: in
     )
 
 
-def auto_lookback_seconds(recent_read_seconds: Sequence[float], factor: float = 1.5, keep: int = 5, cap: int = 3600) -> int:
+def auto_lookback_seconds(recent_read_seconds: Sequence[float], factor: float = 1.5, keep: int = 5, cap: int | None = None) -> int:
     """A lookback sized from how long recent reads took: ``factor`` times the longest of the last
-    ``keep`` reads, at most ``cap`` seconds (rows that landed while a read ran are re-read next time)."""
+    ``keep`` reads, at most ``cap`` seconds if given (rows that landed while a read ran are re-read next time)."""
     recent = list(recent_read_seconds)[-keep:]
     if not recent:
         return 0
-    return int(min(cap, factor * max(recent)))
+    lookback = factor * max(recent)
+    return int(lookback if cap is None else min(cap, lookback))

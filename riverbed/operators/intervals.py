@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.operators.increments import parse_instant
+from riverbed.operators.increments import instant_from_micros, parse_instant
 
 MICROS = 1_000_000
 
@@ -49,10 +49,10 @@ def overlapping(
     rs, re = right_range
     if horizon is None:
         tops = [
-            left.agg(F.max(F.greatest(F.col(ls), F.coalesce(F.col(le), F.col(ls))))).first()[0],
-            right.agg(F.max(F.greatest(F.col(rs), F.coalesce(F.col(re), F.col(rs))))).first()[0],
+            left.agg(F.unix_micros(F.max(F.greatest(F.col(ls), F.coalesce(F.col(le), F.col(ls)))))).first()[0],
+            right.agg(F.unix_micros(F.max(F.greatest(F.col(rs), F.coalesce(F.col(re), F.col(rs)))))).first()[0],
         ]
-        tops = [t for t in tops if t is not None]
+        tops = [instant_from_micros(t) for t in tops if t is not None]
         horizon = max(tops) if tops else "1970-01-01T00:00:00Z"
     h = int(parse_instant(horizon).timestamp() * MICROS) + b
     lx = left.withColumn("_b", F.explode(_buckets(F.col(ls), F.col(le), b, h)))

@@ -21,8 +21,6 @@ def dimension_report(
     report rows (a metric filter). Aggregates run partially before the
     shuffle; distinct counts reduce (group, value) pairs first.
     """
-    if len(dimensions) > 9 or len(metrics) > 10:
-        raise ValueError("a report takes at most 9 dimensions and 10 metrics")
     src = rows.filter(where) if where is not None else rows
     grouped = src.groupBy(*[c.alias(n) for n, c in dimensions.items()])
     out = grouped.agg(*[c.alias(n) for n, c in metrics.items()])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riverbed.catalog import read_table
 from riverbed.functions.lenient import binary_encoding, to_binary_lenient, utf8_text
 from riverbed.operators.cursors import CursorStore
-from riverbed.operators.increments import capped_batch, ts
+from riverbed.operators.increments import capped_batch, instant_from_micros, ts
 from riverbed.session import ensure_checkpoint_dir, in_utc, run_folder
 from riverbed.sources import hl7 as H
 from riverbed.streaming.merge import append_increment
@@ -95,9 +95,9 @@ def observations(segs: DataFrame) -> DataFrame:
         H.value(3, comp=3).alias("coding_system"),
         H.value(5, rep=1).alias("value"),
         H.value(6, comp=1).alias("units"),
-        H.value(7).alias("reference_range"),
-        H.value(8).alias("abnormal_flag"),
-        H.value(11).alias("result_status"),
+        H.value(7, rep=None).alias("reference_range"),
+        H.value(8, rep=None).alias("abnormal_flag"),
+        H.value(11, rep=None).alias("result_status"),
         H.hl7_timestamp(H.field(14)).alias("observed_at"),
     )
 
@@ -119,7 +119,7 @@ def hl7_observations(spark: SparkSession, root: str, since: str | None = None, u
     folder = run_folder(spark, "hl7_observations")
     window_key = f"{since or 'start'}_{until or 'end'}".replace(":", "")
     append_increment(obs, f"{folder}/table", window_key)
-    top = files.agg(F.max("modification_time").alias("m")).first()["m"]
+    top = instant_from_micros(files.agg(F.unix_micros(F.max("modification_time"))).first()[0])
     CursorStore(spark, f"{folder}/_cursor").save("hl7_files", top)
     return spark.read.parquet(f"{folder}/table/increment={window_key}")
 
@@ -141,7 +141,7 @@ def patients(segs: DataFrame) -> DataFrame:
         H.value(5, comp=2).alias("given_name"),
         H.value(5, comp=3).alias("middle_name"),
         H.hl7_date(H.field(7)).alias("birth_date"),
-        H.value(8).alias("sex"),
+        H.value(8, rep=None).alias("sex"),
         H.value(11, comp=3).alias("city"),
         H.value(11, comp=5).alias("postal_code"),
         "segment_index",

@@ -162,8 +162,9 @@ def crm_contacts_current(spark: SparkSession, root: str) -> DataFrame:
         "lastname",
         F.size("company_ids").alias("company_count"),
     )
-    deletes = crm_deletes(pages).filter(F.col("endpoint") == "contacts").select(
-        F.col("record_id").alias("id"),
+    archive_time = to_instant_or_date(F.col("_archived_at"))
+    deletes = contacts.filter(archive_time.isNotNull()).groupBy("id").agg(F.max(archive_time).alias("deleted_at")).select(
+        "id",
         F.col("deleted_at").alias("_seq"),
         F.lit(0).alias("_prio"),
         F.lit(True).alias("is_delete"),

@@ -142,7 +142,7 @@ DECLARED_USER_PATHS = [
 ]
 
 
-def object_paths(df: DataFrame, id_col: str, variant_col: str, max_depth: int = 64) -> DataFrame:
+def object_paths(df: DataFrame, id_col: str, variant_col: str) -> DataFrame:
     """Every object-key path of each document, keys joined by '.', descending into objects only.
 
     Levels are expanded one at a time until no object is left (bounded by
@@ -155,7 +155,7 @@ def object_paths(df: DataFrame, id_col: str, variant_col: str, max_depth: int =
     ensure_checkpoint_dir(df.sparkSession)
     level = df.select(id_col, F.lit(None).cast("string").alias("path"), F.col(variant_col).alias("_node"))
     found = []
-    for _ in range(max_depth):
+    while True:
         entries = J.object_entries(F.col("_node"))
         kids = level.filter(J.is_object("_node")).select(id_col, "path", F.explode(entries).alias("_k", "_child"))
         kids = kids.select(
@@ -181,7 +181,7 @@ def schema_drift(spark: SparkSession, root: str, declared: list[str] | None = No
     paths = object_paths(docs, "change_id", "_v").distinct()
     counts = paths.groupBy("path").agg(F.count("*").alias("payloads"))
     declared_df = spark.createDataFrame([(p,) for p in declared], "path string")
-    extra = counts.join(F.broadcast(declared_df), on="path", how="left_anti").withColumn("kind", F.lit("extra"))
+    extra = counts.join(declared_df, on="path", how="left_anti").withColumn("kind", F.lit("extra"))
     missing = (
         declared_df.join(counts, on="path", how="left_anti")
         .withColumn("kind", F.lit("missing"))

@@ -11,7 +11,6 @@ UTC_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
 
@@ -36,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that need durable intermediate state (streaming checkpoints, change
     logs, lineage cuts) write below it. The setting is read from the session;
-    when it is unset (local tests) the SparkContext checkpoint folder is used,
-    and failing that the warehouse folder, which is shared storage on a cluster.
+    when it is unset, the SparkContext's checkpoint folder is used. Failing that, a
+    local session gets a folder in its warehouse; on a cluster there is no safe
+    default, so the setting is asked for.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_riverbed_checkpoints"
     return root.rstrip("/")
 

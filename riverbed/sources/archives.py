@@ -13,6 +13,7 @@ import gzip
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ MEMBERS_SCHEMA = "path string, modification_time timestamp, member string, data
 CSV_SCHEMA = "path string, modification_time timestamp, record_index int, header array<string>, cells array<string>"
 
 BATCH_ROWS = 1024
+BATCH_BYTES = 64 << 20
 
 MEMBERS_ARROW = pa.schema(
     [
@@ -70,20 +72,22 @@ def _members(path, mtime, content) -> Iterator[tuple]:
                 if info.filename.endswith(".gz"):
                     data = gzip.decompress(data)
                 yield (path, mtime, info.filename, data, None)
-            except (OSError, EOFError, zipfile.BadZipFile) as exc:
+            except (OSError, EOFError, zipfile.BadZipFile, zlib.error) as exc:
                 yield (path, mtime, info.filename, None, f"bad member: {exc}")
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     buf: list[tuple] = []
+    size = 0
     for batch in batches:
         cols = batch.to_pydict()
         for path, mtime, content in zip(cols["path"], cols["modification_time"], cols["content"]):
             for row in _members(path, mtime, content or b""):
                 buf.append(row)
-                if len(buf) >= BATCH_ROWS:
+                size += len(row[3] or b"")
+                if len(buf) >= BATCH_ROWS or size >= BATCH_BYTES:
                     yield _batch(buf, MEMBERS_ARROW)
-                    buf = []
+                    buf, size = [], 0
     if buf:
         yield _batch(buf, MEMBERS_ARROW)
 
@@ -108,10 +112,13 @@ def _csv_rows(path, mtime, content) -> Iterator[tuple]:
     text = (content or b"").decode("utf-8", errors="replace")
     if text.startswith("﻿"):
         text = text[1:]
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
     reader = csv.reader(io.StringIO(text, newline=""))
     header = None
     n = 0
     for cells in reader:
+        if not cells:  # a blank line is no record
+            continue
         if header is None:
             header = cells
             continue

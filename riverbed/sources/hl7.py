@@ -135,15 +135,26 @@ def decode_escapes(text: Column) -> Column:
     """
     es = F.col("es")
 
-    def seq(letter: str) -> Column:
-        return F.concat(es, F.lit(letter), es)
-
-    out = text
-    for letter, repl in (("F", F.col("fs")), ("S", F.col("cs")), ("T", F.col("ss")), ("R", F.col("rs")), ("H", F.lit("")), ("N", F.lit(""))):
-        out = F.replace(out, seq(letter), repl)
-    out = F.replace(out, seq("E"), es)
-    # Most values hold no escape character; they skip the replacements.
-    decoded = F.when((es != "") & (F.instr(text, es) > 0), out).otherwise(text)
+    meaning = F.create_map(
+        *[F.lit("F"), F.col("fs"), F.lit("S"), F.col("cs"), F.lit("T"), F.col("ss"), F.lit("R"), F.col("rs")],
+        *[F.lit("E"), es, F.lit("H"), F.lit(""), F.lit("N"), F.lit("")],
+    )
+
+    def read(done: Column, part: Column) -> Column:
+        # A part between two escape characters is a code; after one that is none, the next part may be.
+        found = F.try_element_at(meaning, part)
+        is_code = done["open"] & found.isNotNull() & (done["left"] > 1)
+        plain = F.when(done["open"], F.concat(es, part)).otherwise(part)
+        return F.named_struct(
+            F.lit("text"), F.concat(done["text"], F.when(is_code, found).otherwise(plain)),
+            F.lit("open"), ~is_code,
+            F.lit("left"), done["left"] - 1,
+        )
+
+    parts = split_on(text, es)
+    start = F.named_struct(F.lit("text"), F.lit(""), F.lit("open"), F.lit(False), F.lit("left"), F.size(parts))
+    # Most values hold no escape character; they skip the reading.
+    decoded = F.when((es != "") & (F.instr(text, es) > 0), F.aggregate(parts, start, read)["text"]).otherwise(text)
     return F.when(decoded != "", decoded)
 
 

@@ -84,7 +84,10 @@ def page_records(pages: DataFrame, observation: Observation | None = None) -> Da
         *parsed.columns,
         F.col("record_index").cast("int").alias("record_index"),
         F.col("_z.rec").alias("_rec"),
-        F.coalesce(F.col("_z.raw"), F.to_json(F.col("_z.rec"))).alias("_raw"),
+        # A record that is a text keeps its quotes; the array reader above drops them.
+        F.when(J.variant_type("_z.rec") == "STRING", F.to_json(F.col("_z.rec")))
+        .otherwise(F.coalesce(F.col("_z.raw"), F.to_json(F.col("_z.rec"))))
+        .alias("_raw"),
     )
 
 
@@ -129,12 +132,13 @@ def snake_case_json(text: Column) -> Column:
     are matched left to right, so text inside values is never mistaken for
     a key; only tokens followed by ':' are renamed.
     """
-    token = r'"(?:[^"\\]|\\.)*"\s*:?'
+    # Possessive quantifiers read long values without recursion.
+    token = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*:?'
     tokens = F.regexp_extract_all(text, F.lit(token), 0)
     between = F.split(text, token, -1)
 
     def rename(tok: Column) -> Column:
-        inner = F.regexp_extract(tok, r'^"((?:[^"\\]|\\.)*)"\s*:$', 1)
+        inner = F.regexp_extract(tok, r'^"([^"\\]*+(?:\\.[^"\\]*+)*+)"\s*:$', 1)
         snake = F.lower(F.regexp_replace(F.regexp_replace(inner, r"([a-z0-9])([A-Z])", "$1_$2"), " ", "_"))
         return F.when(tok.rlike(r":$"), F.concat(F.lit('"'), snake, F.lit('":'))).otherwise(tok)
 

@@ -87,8 +87,7 @@ def test_orders_tombstones_hold_across_batches(spark, sf, tmp_path):
     assert_matches_sql(out, sf, C.CURRENT_ORDERS_SQL)
 
 
-@pytest.mark.parametrize("pushdown_keys", [10_000, 5])
-def test_history_recomputes_touched_keys_across_batches(spark, sf, tmp_path, pushdown_keys):
+def test_history_recomputes_touched_keys_across_batches(spark, sf, tmp_path):
     landing, parts = _land_in_parts(spark, sf, tmp_path, "change_feed", "seq_ts", 3)
     folder = str(tmp_path / f"target-{uuid.uuid4().hex}")
 
@@ -99,7 +98,7 @@ def test_history_recomputes_touched_keys_across_batches(spark, sf, tmp_path, pus
         return scd2(changes.dropDuplicates(["change_id"]), ["record_key"], FEED_ORDER, ["status", "email", "change_id"], "seq_ts")
 
     target = ChangeLogTarget(
-        folder, user_changes, C._reduce_users, history=history, keys=["record_key"], pushdown_keys=pushdown_keys
+        folder, user_changes, C._reduce_users, history=history, keys=["record_key"]
     )
     for i, p in enumerate(parts):
         _add(landing, "change_feed", p, f"{i}.parquet")
