@@ -167,6 +167,7 @@ def _loose_examples(texts: DataFrame, max_rows: int) -> DataFrame:
     inside = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
     ip = F.exists("base", lambda b: (b["rank"] == KINDS.index("ip")) & (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
     rows = found.select("c.*", (inside & ~ip).cast("double").alias("label")).orderBy(F.xxhash64("value", "before"), "start").limit(max_rows)
+    rows = Scratch(texts.sparkSession, "personal_data_examples").write(rows)
     loose = F.when(F.col("kind") == "email", F.regexp_replace(F.regexp_replace("value", "@", " (at) "), r"\.(?=[A-Za-z]+$)", " dot "))
     loose = loose.when(F.col("kind") == "phone", F.regexp_replace(F.regexp_replace("value", r"^\+", "00"), r"[()]", ""))
     loose = loose.otherwise(F.regexp_replace("value", r"([0-9]{4})(?=[0-9])", "$1."))
