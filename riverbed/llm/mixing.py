@@ -142,17 +142,13 @@ def with_mixing_rates(
     total = sum(targets.get(n, 0.0) for n in names) or 1.0
     scratch = Scratch(docs.sparkSession, "mixing")
 
-    # Rates are fitted on a narrow table; equal pairs of probabilities and lengths are one row of it.
-    plain = docs.select(F.col(text_col).alias("text"))
-    narrow = domain_probabilities(plain, model, "text", "posterior").select(word_count(F.col("text")).alias("tokens"), "posterior")
-    narrow = scratch.write(narrow)
-    rate, _ = fit_rates(narrow, [targets.get(n, 0.0) / total for n in names], least, most)
-    scratch.drop(narrow)
-
+    # The classifier reads each text once; the steps then read only the two narrow columns.
     packed = docs.select(F.struct(*[F.col(c) for c in kept]).alias("row"), F.col(text_col).alias("text"))
     scored = domain_probabilities(packed, model, "text", "posterior")
+    scored = scratch.write(scored.select("row", word_count(F.col("text")).alias("tokens"), "posterior"))
+    rate, _ = fit_rates(scored, [targets.get(n, 0.0) / total for n in names], least, most)
     likeliest = F.get(F.array(*[F.lit(n) for n in names]), F.array_position("posterior", F.array_max("posterior")).cast("int") - 1)
-    return scored.select("row.*", likeliest.alias("mix_domain"), word_count(F.col("text")).alias("mix_tokens"), rate.alias("mix_rate"))
+    return scored.select("row.*", likeliest.alias("mix_domain"), F.col("tokens").alias("mix_tokens"), rate.alias("mix_rate"))
 
 
 def copies(rate: Column, *key: Column) -> Column:
