@@ -89,7 +89,8 @@ def _gram_rows(texts: Sequence[str], buckets: int) -> list[tuple[np.ndarray, np.
         grams = [seen[w] if w in seen else seen.setdefault(w, np.array(word_features(w, buckets))) for w in words]
         parts = [np.full(len(g), s / len(g)) for g, s in zip(grams, shares, strict=True)]
         distinct, place = np.unique(np.concatenate([*grams, np.empty(0, np.int64)]), return_inverse=True)
-        rows.append((distinct, np.bincount(place, np.concatenate([*parts, np.empty(0)]), len(distinct))))
+        part = np.bincount(place, np.concatenate([*parts, np.empty(0)]), len(distinct))
+        rows.append((distinct.astype(np.int32), part.astype(np.float32)))
     return rows
 
 
@@ -118,8 +119,11 @@ def fit(
         return ToxicityModel(weights, intercept)
 
     rows = _gram_rows(texts, buckets)
-    common = np.bincount(np.concatenate([g for g, _ in rows]), minlength=buckets) >= least_texts
-    number, n = np.cumsum(common) - 1, int(common.sum())
+    common = np.zeros(buckets, np.int32)
+    for grams, _ in rows:
+        common[grams] += 1
+    common = common >= least_texts
+    number, n = (np.cumsum(common) - 1).astype(np.int32), int(common.sum())
     rows = [(number[g[common[g]]], part[common[g]]) for g, part in rows]
 
     rng = np.random.default_rng(seed)
