@@ -15,8 +15,11 @@ linked documents form groups, of which the one with the smallest id is kept.
    pairs would be quadratic and useless: the group is connected once each member
    is linked to one of them. So each list first compares its members with one
    hub, in a few rounds with changing hubs. Afterwards only pairs whose members
-   are still in different groups are left, and these are compared in full, so no
-   link between two groups is lost.
+   are still in different groups are left. Members that resemble the first hub
+   are then described by their differences from it: two of them can be linked
+   only if they share enough differences, so only those that share a rare one
+   meet (``_meeting``). The others are compared in full, so no link between two
+   groups is lost.
 4. **Verification.** The sketch of a union estimates the similarity of each
    candidate pair and drops the clearly different ones. The others are compared
    on their full shingle sets.
@@ -38,6 +41,8 @@ from riverbed.llm.scratch import Scratch
 
 _SKETCH = 64
 _HUB_ROUNDS = 3
+# From this similarity to its hub on, a text meets others by their differences from the hub only.
+_NEAR_HUB = 0.7
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _CACHED_WORDS = 300_000
 
@@ -113,24 +118,36 @@ def _least_shared(size: int, similarity: float) -> int:
 
 
 def _rarest_values(classes: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Index entries (value, id): the rarest sketch values of each class of texts, of those that several classes have.
+    """Index entries (value, id, central): the rarest sketch values of each class of texts, of those that several classes have.
+
+    ``central`` is the part of the sketch that other classes have, too; it is
+    largest for a text that the others are edits of.
 
     If two sketches share m values, they share one within the first size - m + 1
     values of each in any common order. For a set smaller than its sketch the
     sketch is the whole set, and m follows from the similarity exactly.
     """
-    entries = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
-    shared = entries.groupBy("value").agg(F.count("*").alias("texts")).filter("texts > 1")
     # So small that the sketch of any partner is its whole set, too.
     whole = F.col("n_shingles") <= F.lit(size * similarity)
     # Of n values, a similar set has similarity * n at least.
     prefix = F.when(whole, F.col("n_shingles") - F.ceil(F.col("n_shingles") * similarity - 1e-9) + 1)
     prefix = prefix.otherwise(size - _least_shared(size, similarity) + 1)
-    # A sketch's values that no other class has come first in the order, and are never matched.
-    alone = F.least(F.col("n_shingles"), F.lit(size)) - F.size("common")
-    common = entries.join(shared, "value").groupBy("id", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("common"))
-    kept = common.select("id", "common", (prefix - alone).cast("int").alias("kept")).filter("kept > 0")
-    return kept.select(F.explode(F.slice("common", 1, F.col("kept"))).alias("entry"), "id").select("entry.value", "id")
+    common = _by_rarity(classes.select("id", "n_shingles", F.col("sketch").alias("values")), "id", "n_shingles")
+    kept = common.select("id", "common", (F.size("common") / (F.size("common") + F.col("alone"))).alias("central"), (prefix - F.col("alone")).cast("int").alias("kept"))
+    kept = kept.filter("kept > 0").select(F.explode(F.slice("common", 1, F.col("kept"))).alias("entry"), "id", "central")
+    return kept.select("entry.value", "id", "central")
+
+
+def _by_rarity(sets: DataFrame, *keys: str) -> DataFrame:
+    """Each set's values that other sets have, too, the rarest first: (keys, alone, common array of (texts, value)).
+
+    ``alone`` counts the values that no other set has. They come first in the
+    order, and are never matched. Sets that have no others are left out.
+    """
+    entries = sets.select(*keys, F.size("values").alias("total"), F.explode("values").alias("value"))
+    shared = entries.groupBy("value").agg(F.count("*").alias("texts")).filter("texts > 1")
+    common = entries.join(shared, "value").groupBy(*keys, "total").agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("common"))
+    return common.select(*keys, (F.col("total") - F.size("common")).alias("alone"), "common")
 
 
 def _overlap(similarity_percent: int, width: int):
@@ -173,19 +190,24 @@ def _estimated(pairs: DataFrame, classes: DataFrame, size: int, similarity: floa
     return both.filter(likely("s_a", "s_b")).select("a", "b")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity_percent: int, width: int) -> DataFrame:
-    """The pairs that are linked by their full shingle sets; texts are read again for the documents in question only."""
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b, text_a, text_b); texts are read again for the documents in question only."""
     right = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     both = right.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_overlap(similarity_percent, width), "a long, b long")
+    return both.select("a", "b", "text_a", "text_b")
 
 
-def _hub_pairs(entries: DataFrame, seed: int) -> DataFrame:
+def _hubs(entries: DataFrame, turn: int) -> DataFrame:
+    """One member (value, hub, hub_component) of each list that is not yet in one group: first the most central, later any other."""
+    first = -F.col("central") if turn == 0 else F.lit(0.0)
+    order = F.struct(first.alias("first"), F.xxhash64(F.lit(turn), "id").alias("order"), "id", "component")
+    hubs = entries.groupBy("value").agg(F.min(order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return hubs.filter(F.col("low") != F.col("high")).select("value", "hub.id", "hub.component").toDF("value", "hub", "hub_component")
+
+
+def _hub_pairs(entries: DataFrame, turn: int) -> DataFrame:
     """Each list's members paired with one of them, where the two are not yet in one group."""
-    order = F.struct(F.xxhash64(F.lit(seed), "id").alias("order"), "id", "component")
-    hubs = entries.groupBy("value").agg(F.min(order).alias("hub"), F.min("component").alias("first"), F.max("component").alias("last"))
-    hubs = hubs.filter(F.col("first") != F.col("last")).select("value", "hub.id", "hub.component").toDF("value", "hub", "hub_component")
-    pairs = entries.join(hubs, "value").filter(F.col("component") != F.col("hub_component"))
+    pairs = entries.join(_hubs(entries, turn), "value").filter(F.col("component") != F.col("hub_component"))
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
@@ -198,6 +220,75 @@ def _open_pairs(entries: DataFrame) -> DataFrame:
     return pairs.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
 
 
+def _differences(similarity_percent: int, width: int, least: float):
+    """Describe each text b by the shingles that only it or only its hub a has, if the two are ``least`` alike.
+
+    Let m shingles of the hub be missing in a text and d be new in it, and let
+    x = m + similarity * d. The text is linked to a hub of h shingles if x is at
+    most (1 - similarity) * h. Two texts are linked if they share at least
+    (x1 + x2 - (1 - similarity) * h) / (1 + similarity) differences. If neither
+    is linked to the hub, that is more than x / (1 + similarity) for both, and
+    so it is for a linked text and a partner that is not. ``short`` and ``long``
+    say how many differences, in any common order, hold a shared one then:
+    ``long`` is for a text without a link that meets a linked one.
+    """
+    both_percent = 100 + similarity_percent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        words = _Words()
+        last_text, hub = None, None
+        for batch in batches:
+            rows = []
+            for a, b, left, right in zip(*(batch.column(c) for c in ("a", "b", "text_a", "text_b")), strict=True):
+                left = left.as_py()
+                if last_text != left:
+                    last_text, hub = left, shingle_hashes(left, width, words)
+                own = shingle_hashes(right.as_py(), width, words)
+                changed = np.setxor1d(hub, own, assume_unique=True)
+                both = (len(hub) + len(own) - len(changed)) // 2
+                alike = both / (both + len(changed))
+                if alike < least:
+                    continue
+                x = 100 * (len(hub) - both) + similarity_percent * (len(own) - both)
+                beyond = x - (100 - similarity_percent) * len(hub)
+                short = len(changed) - x // both_percent
+                long = len(changed) - max(1, -(-beyond // both_percent)) + 1 if beyond > 0 else short
+                values = _mixed(changed + _mixed(np.full(1, a.as_py(), np.int64).view(np.uint64))).view(np.int64)
+                rows.append((a.as_py(), b.as_py(), xxhash.xxh3_64_intdigest(values.tobytes()) >> 1, alike, beyond <= 0, short, max(long, short), values))
+            columns = list(zip(*rows, strict=True)) or [()] * len(_DIFFERENCES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _DIFFERENCES.values(), strict=True)], list(_DIFFERENCES))
+
+    return run
+
+
+_DIFFERENCES = {
+    "hub": pa.int64(),
+    "id": pa.int64(),
+    "changes": pa.int64(),
+    "alike": pa.float64(),
+    "linked": pa.bool_(),
+    "short": pa.int64(),
+    "long": pa.int64(),
+    "values": pa.list_(pa.int64()),
+}
+
+
+def _meeting(differences: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of texts in different groups that share one of their rarest differences from a hub."""
+    keys = ["id", "changes", "linked", "short", "long"]
+    common = _by_rarity(differences.select(*keys, "values"), *keys)
+    place = F.col("alone") + F.col("place")
+    entries = common.select("id", "linked", "short", "long", "alone", F.posexplode("common").alias("place", "entry")).filter(place < F.col("long"))
+    entries = entries.select("entry.value", "id", "linked", (place < F.col("short")).alias("early"))
+    entries = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    other = entries.filter("not linked").select("value", *(F.col(c).alias(f"other_{c}") for c in ("id", "early", "component")))
+    pairs = entries.filter("early").join(other, "value").filter(F.col("component") != F.col("other_component"))
+    pairs = pairs.filter(F.col("linked") | (F.col("other_early") & (F.col("id") < F.col("other_id"))))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity_percent: int = 80, width: int = 5
 ) -> DataFrame:
@@ -225,14 +316,28 @@ def near_duplicate_groups(
     indexed = entries.select("id").distinct()
     texts = source.join(indexed, "id", "left_semi")
     labelled = entries.withColumn("component", F.col("id"))
-    links = None
+    links, groups = None, None
     for turn in range(_HUB_ROUNDS + 1):
-        pairs = _hub_pairs(labelled, turn) if turn < _HUB_ROUNDS else _open_pairs(labelled)
+        if turn < _HUB_ROUNDS:
+            pairs = _hub_pairs(labelled, turn)
+        else:
+            # The first hubs again: links to them are known, so linked texts are in the hub's group.
+            placed = scratch.write(labelled.join(_hubs(labelled, 0).select("value", "hub"), "value").filter("id != hub"))
+            # A text that is linked to one near the hub cannot be further from the hub than this.
+            least = max(0.0, _NEAR_HUB - (1 - similarity))
+            near = _estimated(placed.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), classes, _SKETCH, least)
+            schema = "hub long, id long, changes long, alike double, linked boolean, short long, long long, values array<long>"
+            differences = scratch.write(_with_texts(near, texts).mapInArrow(_differences(similarity_percent, width, least - 1e-9), schema))
+            # An id with several texts is near the hub with one of them only, perhaps.
+            several = classes.groupBy("id").count().filter("count > 1").select("id")
+            settled = differences.filter(F.col("alike") >= _NEAR_HUB).select("hub", "id").distinct().join(several, "id", "left_anti")
+            rest = placed.join(settled, ["hub", "id"], "left_anti")
+            pairs = _open_pairs(rest).unionByName(_meeting(differences, groups)).distinct()
         pairs = scratch.write(_estimated(pairs, classes, _SKETCH, similarity))
-        found = scratch.write(_verified(pairs, texts, similarity_percent, width))
+        found = scratch.write(_with_texts(pairs, texts).mapInArrow(_overlap(similarity_percent, width), "a long, b long"))
         links = found if links is None else links.unionByName(found)
         groups = connect(links, scratch)
-        labelled = entries.join(groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+        labelled = entries.join(groups, "id", "left").select("value", "id", "central", F.coalesce("component", "id").alias("component"))
 
     # Equal sets may belong to different ids; every member takes the group of its class.
     members = classes.select("shingle_set", F.col("id").alias("_first")).join(groups.withColumnRenamed("id", "_first"), "_first", "left")

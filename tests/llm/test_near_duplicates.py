@@ -77,6 +77,32 @@ def test_large_group_of_alike_texts(table):
     assert found(df, 85, 3) == groups_by_brute_force(texts, 85, 3)
 
 
+def far_edits():
+    """Edits of one text, most of them too far from it to be linked, some linked with each other; made up for the test."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(words, changes):
+        words = list(words)
+        for _ in range(changes):
+            place = rng.randrange(len(words))
+            words[place : place + rng.choice([0, 1, 1, 2])] = [f"x{rng.randrange(10**6)}"] * rng.choice([0, 1, 1])
+        return words
+
+    texts = [base] + [edited(base, rng.randrange(1, 9)) for _ in range(120)]
+    texts += [edited(rng.choice(texts), rng.randrange(1, 4)) for _ in range(60)]
+    return {i: " ".join(t) for i, t in enumerate(texts)}
+
+
+def test_members_unlike_the_hub_meet_by_their_differences(table):
+    texts = far_edits()
+    df = table(list(texts.items()), "doc_id long, text string")
+    for percent, width in ((85, 3), (80, 5), (93, 2)):
+        expected = groups_by_brute_force(texts, percent, width)
+        assert len({group for _, group in expected.values()}) > 20
+        assert found(df, percent, width) == expected
+
+
 def test_odd_rows(table):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (3, "something else altogether here now")]
     result = near_duplicates.near_duplicate_groups(table(rows, "doc_id long, text string")).collect()
