@@ -18,8 +18,8 @@ linked documents form groups, of which the one with the smallest id is kept.
    are still in different groups are left. Members that resemble the first hub
    are then described by their differences from it: two of them can be linked
    only if they share enough differences, so only those that share a rare one
-   meet (``_meeting``). The others are compared in full, so no link between two
-   groups is lost.
+   meet (``_meeting``). The others are described by their whole shingle sets and
+   meet in the same way, so no link between two groups is lost.
 4. **Verification.** The sketch of a union estimates the similarity of each
    candidate pair and drops the clearly different ones. The others are compared
    on their full shingle sets.
@@ -211,13 +211,40 @@ def _hub_pairs(entries: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def _open_pairs(entries: DataFrame) -> DataFrame:
-    """All pairs of a list's members that are still in different groups."""
-    mixed = entries.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    mixed = entries.join(mixed.filter(F.col("first") != F.col("last")).select("value"), "value")
-    other = mixed.select("value", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    pairs = mixed.join(other, "value").filter((F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component")))
-    return pairs.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+def _open(entries: DataFrame) -> DataFrame:
+    """The members (id) of lists that are not yet in one group."""
+    groups = entries.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return entries.join(groups.filter(F.col("low") != F.col("high")), "value", "left_semi").select("id").distinct()
+
+
+def _whole_sets(similarity_percent: int, width: int):
+    """Describe texts like ``_differences`` does, with an empty hub: all shingles are new."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words()
+        for batch in batches:
+            rows = []
+            for name, text in zip(batch.column("id"), batch.column("text"), strict=True):
+                own = shingle_hashes(text.as_py(), width, words)
+                if len(own):
+                    # A linked text has at least this part of them, too.
+                    kept = len(own) + (-similarity_percent * len(own)) // 100 + 1
+                    x = similarity_percent * len(own)
+                    rows.append((None, name.as_py(), _set_number(own), None, x, x, kept, kept, own.view(np.int64)))
+            yield _described(rows)
+
+    return run
+
+
+def _set_number(values: np.ndarray) -> int:
+    import xxhash
+
+    return xxhash.xxh3_64_intdigest(values.tobytes()) >> 1
+
+
+def _described(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * len(_DIFFERENCES)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _DIFFERENCES.values(), strict=True)], list(_DIFFERENCES))
 
 
 def _differences(similarity_percent: int, width: int, least: float):
@@ -230,13 +257,12 @@ def _differences(similarity_percent: int, width: int, least: float):
     is linked to the hub, that is more than x / (1 + similarity) for both, and
     so it is for a linked text and a partner that is not. ``short`` and ``long``
     say how many differences, in any common order, hold a shared one then:
-    ``long`` is for a text without a link that meets a linked one.
+    ``long`` is for a text without a link that meets a linked one. ``x`` and
+    ``beyond``, by which x exceeds its bound for a link, are in hundredths.
     """
     both_percent = 100 + similarity_percent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
         words = _Words()
         last_text, hub = None, None
         for batch in batches:
@@ -256,9 +282,8 @@ def _differences(similarity_percent: int, width: int, least: float):
                 short = len(changed) - x // both_percent
                 long = len(changed) - max(1, -(-beyond // both_percent)) + 1 if beyond > 0 else short
                 values = _mixed(changed + _mixed(np.full(1, a.as_py(), np.int64).view(np.uint64))).view(np.int64)
-                rows.append((a.as_py(), b.as_py(), xxhash.xxh3_64_intdigest(values.tobytes()) >> 1, alike, beyond <= 0, short, max(long, short), values))
-            columns = list(zip(*rows, strict=True)) or [()] * len(_DIFFERENCES)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _DIFFERENCES.values(), strict=True)], list(_DIFFERENCES))
+                rows.append((a.as_py(), b.as_py(), _set_number(values), alike, x, beyond, short, max(long, short), values))
+            yield _described(rows)
 
     return run
 
@@ -268,24 +293,28 @@ _DIFFERENCES = {
     "id": pa.int64(),
     "changes": pa.int64(),
     "alike": pa.float64(),
-    "linked": pa.bool_(),
+    "x": pa.int64(),
+    "beyond": pa.int64(),
     "short": pa.int64(),
     "long": pa.int64(),
     "values": pa.list_(pa.int64()),
 }
 
 
-def _meeting(differences: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of texts in different groups that share one of their rarest differences from a hub."""
-    keys = ["id", "changes", "linked", "short", "long"]
+def _meeting(differences: DataFrame, groups: DataFrame, similarity_percent: int) -> DataFrame:
+    """Pairs of texts in different groups that share one of their rarest differences from a hub, with enough others to follow."""
+    keys = ["id", "changes", "x", "beyond", "short", "long"]
     common = _by_rarity(differences.select(*keys, "values"), *keys)
+    entries = common.select(*keys, "alone", F.size("common").alias("size"), F.posexplode("common").alias("place", "entry"))
     place = F.col("alone") + F.col("place")
-    entries = common.select("id", "linked", "short", "long", "alone", F.posexplode("common").alias("place", "entry")).filter(place < F.col("long"))
-    entries = entries.select("entry.value", "id", "linked", (place < F.col("short")).alias("early"))
+    entries = entries.filter(place < F.col("long"))
+    entries = entries.select("entry.value", "id", "x", "beyond", (place < F.col("short")).alias("early"), (F.col("size") - F.col("place")).alias("left"))
     entries = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    other = entries.filter("not linked").select("value", *(F.col(c).alias(f"other_{c}") for c in ("id", "early", "component")))
-    pairs = entries.filter("early").join(other, "value").filter(F.col("component") != F.col("other_component"))
-    pairs = pairs.filter(F.col("linked") | (F.col("other_early") & (F.col("id") < F.col("other_id"))))
+    other = entries.filter("beyond > 0").select("value", *(F.col(c).alias(f"other_{c}") for c in ("id", "beyond", "early", "left", "component")))
+    # The first difference that two texts share leaves room for as many as a link needs.
+    enough = F.col("x") + F.col("other_beyond") <= (100 + similarity_percent) * F.least("left", "other_left")
+    pairs = entries.filter("early").join(other, "value").filter((F.col("component") != F.col("other_component")) & enough)
+    pairs = pairs.filter((F.col("beyond") <= 0) | (F.col("other_early") & (F.col("id") < F.col("other_id"))))
     return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
@@ -326,13 +355,14 @@ def near_duplicate_groups(
             # A text that is linked to one near the hub cannot be further from the hub than this.
             least = max(0.0, _NEAR_HUB - (1 - similarity))
             near = _estimated(placed.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), classes, _SKETCH, least)
-            schema = "hub long, id long, changes long, alike double, linked boolean, short long, long long, values array<long>"
+            schema = "hub long, id long, changes long, alike double, x long, beyond long, short long, long long, values array<long>"
             differences = scratch.write(_with_texts(near, texts).mapInArrow(_differences(similarity_percent, width, least - 1e-9), schema))
             # An id with several texts is near the hub with one of them only, perhaps.
             several = classes.groupBy("id").count().filter("count > 1").select("id")
             settled = differences.filter(F.col("alike") >= _NEAR_HUB).select("hub", "id").distinct().join(several, "id", "left_anti")
-            rest = placed.join(settled, ["hub", "id"], "left_anti")
-            pairs = _open_pairs(rest).unionByName(_meeting(differences, groups)).distinct()
+            others = _open(placed.join(settled, ["hub", "id"], "left_anti"))
+            whole = texts.join(others, "id", "left_semi").mapInArrow(_whole_sets(similarity_percent, width), schema)
+            pairs = _meeting(scratch.write(differences.unionByName(whole)), groups, similarity_percent)
         pairs = scratch.write(_estimated(pairs, classes, _SKETCH, similarity))
         found = scratch.write(_with_texts(pairs, texts).mapInArrow(_overlap(similarity_percent, width), "a long, b long"))
         links = found if links is None else links.unionByName(found)
