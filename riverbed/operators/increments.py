@@ -245,7 +245,10 @@ def time_sliced_counts(df: DataFrame, cursor: str, start, end, slice_seconds: in
     nxt_start = (own + 1) * F.lit(width)
     in_next = t > nxt_start - F.lit(back)
     ids = F.when(in_next, F.array(own, own + 1)).otherwise(F.array(own))
-    assigned = df.filter(F.col(cursor).isNotNull()).select(F.explode(ids).alias("slice_index"))
+    # The whole range as a plain comparison, so it reaches the scan; the last slice may end after ``end``.
+    first, last = s - dt.timedelta(seconds=lookback_seconds), s + dt.timedelta(seconds=n * slice_seconds)
+    read = df.filter((F.col(cursor) > ts(first)) & (F.col(cursor) <= ts(last)))
+    assigned = read.select(F.explode(ids).alias("slice_index"))
     counts = assigned.filter((F.col("slice_index") >= 0) & (F.col("slice_index") < n)).groupBy("slice_index").count()
     return (
         slices.join(counts, on="slice_index", how="left")

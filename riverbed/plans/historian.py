@@ -82,8 +82,7 @@ def series_summary(
     end: str = "2024-03-08T00:00:00Z",
 ) -> DataFrame:
     """Hourly summaries per tag, with step time-weighted averages clipped at the hour edges."""
-    values = _values(spark, root).dropDuplicates()
-    return series.hourly_summary(values, start, end, 3600)
+    return series.hourly_summary(_values(spark, root), start, end, 3600)
 
 
 @in_utc
