@@ -17,6 +17,7 @@ Everything runs as DataFrame and ML pipeline operations without Python on the ex
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -32,6 +33,9 @@ from riverbed.llm.scratch import Scratch
 #: Shares of the languages in the finished corpus.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
+#: Difference between a wanted and a reached share from which a warning is given.
+_NOTABLE = 0.01
+
 
 def word_count(text: Column) -> Column:
     """Tokens of a text for the purpose of mixing: its words."""
@@ -43,19 +47,26 @@ def _words(text: Column) -> Column:
 
 
 def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "domain", max_rows: int = 4000, features: int = 1 << 12) -> PipelineModel | None:
-    """A classifier from texts to domain probabilities, learned from at most ``max_rows`` labelled texts.
+    """A classifier from texts to domain probabilities, learned from about ``max_rows`` labelled texts.
 
-    The sample is the first rows by hash. Returns None if there are fewer than two domains to learn.
+    Every domain has the same number of places in the sample, so that rare ones are
+    learned, too; texts count by how many they stand for. Copies of a text count once.
+    Returns None if there are fewer than two domains to learn.
     """
-    usable = labelled.filter(F.col(domain_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = usable.orderBy(F.xxhash64(text_col), domain_col).limit(max_rows)
-    sample = sample.select(_words(F.col(text_col)).alias("words"), F.col(domain_col).alias("domain"))
-    if sample.select("domain").distinct().count() < 2:
+    usable = labelled.filter(F.col(domain_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(domain_col).alias("domain"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")
+    )
+    sizes = {r["domain"]: r["n"] for r in usable.groupBy("domain").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    if len(sizes) < 2:
         return None
+    places = -(-max_rows // len(sizes))
+    taken = F.create_map(*[F.lit(x) for domain, n in sizes.items() for x in (domain, min(1.0, places / max(n, 1)))])[F.col("domain")]
+    sample = usable.withColumn("taken", taken).filter(F.pmod("hash", F.lit(1 << 30)) < F.col("taken") * (1 << 30))
+    sample = sample.dropDuplicates(["domain", "hash"]).select(_words(F.col("text")).alias("words"), "domain", (1 / F.col("taken")).alias("weight"))
     stages = [
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=features, binary=True),
-        LogisticRegression(featuresCol="counts", regParam=0.01, maxIter=30, probabilityCol="posterior"),
+        LogisticRegression(featuresCol="counts", weightCol="weight", regParam=0.01, maxIter=30, probabilityCol="posterior"),
     ]
     return Pipeline(stages=stages).fit(sample)
 
@@ -72,7 +83,7 @@ def domain_names(model: PipelineModel) -> list[str]:
     return list(model.stages[0].labels)
 
 
-def _rate(posterior: Column, steps: list[list[float]], least: float, most: float) -> Column:
+def _rate(posterior: Column, steps: list[list[float]], least: float, most: float | None) -> Column:
     """A document's rate after the given steps, each a list of one correction per domain."""
     if not steps:
         return F.lit(1.0)
@@ -80,13 +91,14 @@ def _rate(posterior: Column, steps: list[list[float]], least: float, most: float
 
     def move(rate: Column, step: Column) -> Column:
         change = F.aggregate(F.zip_with(posterior, step, lambda p, c: p * c), F.lit(0.0), lambda a, b: a + b)
-        return F.least(F.greatest(rate + change, F.lit(least)), F.lit(most))
+        moved = F.greatest(rate + change, F.lit(least))
+        return moved if most is None else F.least(moved, F.lit(most))
 
     return F.aggregate(taken, F.lit(1.0), move)
 
 
 def fit_rates(
-    weighed: DataFrame, targets: list[float], least: float = 0.0, most: float = 16.0, steps: int = 40, tolerance: float = 1e-3
+    weighed: DataFrame, targets: list[float], least: float = 0.0, most: float | None = None, steps: int = 40, tolerance: float = 1e-3
 ) -> tuple[Column, list[float]]:
     """The rate of each row as an expression over ``posterior``, and the domains' token shares that it leads to.
 
@@ -122,13 +134,14 @@ def fit_rates(
 
 
 def with_mixing_rates(
-    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], text_col: str = "text", least: float = 0.0, most: float = 16.0
+    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], text_col: str = "text", least: float = 0.0, most: float | None = None
 ) -> DataFrame:
     """Add ``mix_domain`` (the likeliest domain), ``mix_tokens`` and ``mix_rate`` to every document.
 
     ``labelled`` has the columns ``text`` and ``domain``; ``targets`` maps domains to
     their shares of all tokens, which are scaled to sum to 1. A domain without
-    target gets the share 0, and one without labelled texts is ignored. Empty and
+    target gets the share 0, and one without labelled texts is ignored. A warning names
+    the targets that were missed. ``most`` limits how often a document may occur. Empty and
     null texts have no tokens and a rate like any other. If fewer than two domains
     can be told apart, every rate is 1. Existing columns with the three names are
     replaced.
@@ -146,7 +159,12 @@ def with_mixing_rates(
     packed = docs.select(F.struct(*[F.col(c) for c in kept]).alias("row"), F.col(text_col).alias("text"))
     scored = domain_probabilities(packed, model, "text", "posterior")
     scored = scratch.write(scored.select("row", word_count(F.col("text")).alias("tokens"), "posterior"))
-    rate, _ = fit_rates(scored, [targets.get(n, 0.0) / total for n in names], least, most)
+    wanted = [targets.get(n, 0.0) / total for n in names]
+    rate, shares = fit_rates(scored, wanted, least, most)
+    missed = [f"{n}: {share:.3f} instead of {want:.3f}" for n, share, want in zip(names, shares, wanted, strict=True) if abs(share - want) > _NOTABLE]
+    missed += [f"{n}: no labelled texts" for n, want in targets.items() if want > 0 and n not in names]
+    if missed:
+        warnings.warn(f"target shares not reached: {'; '.join(missed)}", stacklevel=2)
     likeliest = F.get(F.array(*[F.lit(n) for n in names]), F.array_position("posterior", F.array_max("posterior")).cast("int") - 1)
     return scored.select("row.*", likeliest.alias("mix_domain"), F.col("tokens").alias("mix_tokens"), rate.alias("mix_rate"))
 

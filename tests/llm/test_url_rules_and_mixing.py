@@ -79,6 +79,30 @@ def test_rates_reach_the_target_shares(table, least):
     assert abs(tokens["stars"] / sum(tokens.values()) - 0.5) < 0.03
 
 
+def test_rare_domain_reaches_its_share(table):
+    """Stars have about 0.5% of the texts, and only a small part of the labelled ones."""
+    rows = corpus(8000)
+    rows = [r for r in rows if r[2] == "rivers" or r[0] % 200 == 0]
+    labelled = table([(t, d) for _, t, d in rows], "text string, domain string")
+    model = mixing.fit_domains(labelled, max_rows=200)
+    assert model is not None and mixing.domain_names(model) == ["rivers", "stars"]
+    df = table([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    mixed = mixing.with_mixing_rates(df, labelled, {"rivers": 0.85, "stars": 0.15}).collect()
+    truth = {i: d for i, _, d in rows}
+    tokens = {d: sum(r.mix_rate * r.mix_tokens for r in mixed if truth[r.doc_id] == d) for d in ("rivers", "stars")}
+    assert abs(tokens["stars"] / sum(tokens.values()) - 0.15) < 0.02
+
+
+def test_missed_targets_are_told(table):
+    rows = corpus()
+    labelled = table([(t, d) for _, t, d in rows], "text string, domain string")
+    df = table([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    with pytest.warns(UserWarning, match="stars: .* instead of 0.900"):
+        mixing.with_mixing_rates(df, labelled, {"rivers": 0.1, "stars": 0.9}, least=0.5, most=1.0)
+    with pytest.warns(UserWarning, match="moons: no labelled texts"):
+        mixing.with_mixing_rates(df, labelled, {"rivers": 0.5, "stars": 0.4, "moons": 0.1})
+
+
 def test_mixing_odd_rows(table):
     docs = table([(1, None), (2, ""), (None, "water")], "doc_id long, text string")
     one = table([("water", "rivers"), (None, "stars"), ("dust", None)], "text string, domain string")
