@@ -6,8 +6,9 @@ spellings, which a pattern cannot tell from order numbers or version strings. Fo
 these, high-recall generators propose spans that may overlap, and gradient-boosted
 trees judge each by its format and the words around it. They learn from the base spans:
 the same numbers and addresses, written loosely, must be told from what fails the
-checks. A candidate is kept if its score reaches the threshold that had the wanted
-precision on held-out candidates.
+checks. What no check confirms but looks like a phone number, card number or address
+may be one, so it teaches nothing. A candidate is kept if its score reaches the
+threshold that had the wanted precision on all other candidates of the texts.
 
 Positions are in characters from the start of the text, the end exclusive. Everything
 runs as SQL functions and ML pipeline stages without Python on the executors.
@@ -47,6 +48,13 @@ _HINTS = {
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|debit|iban|karte|carte|tarjeta)\b",
 }
 _AROUND = 24
+# Formats of national phone numbers: with an area code in parentheses or after a zero, or in the usual groups.
+_NATIONAL = (
+    r"^(?:\(0?[1-9][0-9]{1,4}\)|00?[1-9][0-9]*[\x20./()-]|1?[\x20.-]?[2-9][0-9]{2}[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"
+    r"|[6-9][0-9]{2}(?:[\x20.-][0-9]{2,3}){2,3}$)"
+)
+_DATE = r"^[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|^(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}"
+_SPELLED_OUT = r"(?i)@|[\[({<]\s?(?:at|dot)\s?[\])}>]|\sdot\s"
 
 
 def _record(**fields: Column) -> Column:
@@ -127,12 +135,25 @@ def candidates(text: Column) -> Column:
     return F.concat(*[of_kind(kind, pattern) for kind, pattern in _LOOSE.items()])
 
 
-def _described(spans: DataFrame) -> DataFrame:
-    """Add ``features``, the numbers that describe a candidate (kind, value, before, after)."""
-    value, digits = F.col("value"), _digits(F.col("value"))
+def _hinted() -> Column:
+    """Whether the words around a candidate speak of its kind."""
     hint = F.lit(False)
     for kind, words in _HINTS.items():
         hint = hint | ((F.col("kind") == kind) & F.concat_ws(" ", "before", "after").rlike(words))
+    return hint
+
+
+def _plausible() -> Column:
+    """Whether a candidate (kind, value, before, after) may well be personal data by its format or the words around it."""
+    value, digits = F.col("value"), _digits(F.col("value"))
+    phone = ~value.rlike(_DATE) & F.length(digits).between(7, 15) & (_hinted() | value.rlike(_NATIONAL) & (F.length(digits) >= 9))
+    card = F.length(digits).between(14, 19) & luhn_valid(digits)
+    return F.when(F.col("kind") == "phone", phone).when(F.col("kind") == "card", card).otherwise(value.rlike(_SPELLED_OUT))
+
+
+def _described(spans: DataFrame) -> DataFrame:
+    """Add ``features``, the numbers that describe a candidate (kind, value, before, after)."""
+    value, digits = F.col("value"), _digits(F.col("value"))
     numbers = {
         "digits": F.length(digits),
         "length": F.length(value),
@@ -142,7 +163,8 @@ def _described(spans: DataFrame) -> DataFrame:
         "luhn": luhn_valid(digits),
         "dotted": value.rlike(r"^[0-9]+(\.[0-9]+)+$"),
         "at_sign": value.contains("@"),
-        "hint": hint,
+        "spelled_out": value.rlike(_SPELLED_OUT),
+        "hint": _hinted(),
         "own_line": F.col("before").rlike(r"(^|\n)\s*$") & F.col("after").rlike(r"^\s*(\n|$)"),
         "is_email": F.col("kind") == "email",
         "is_phone": F.col("kind") == "phone",
@@ -161,35 +183,62 @@ class SpanJudge:
     threshold: float
 
 
-def _loose_examples(texts: DataFrame, max_rows: int) -> DataFrame:
-    """Candidates with labels: what the plain formats confirm, in its own and in a looser spelling, against what they refuse."""
+def _loose_spellings() -> Column:
+    """Other spellings of a confirmed candidate (kind, value)."""
+    value = F.col("value")
+    bracketed = F.regexp_replace(F.regexp_replace(value, "@", " (at) "), r"\.(?=[A-Za-z]+$)", " dot ")
+    worded = F.regexp_replace(F.regexp_replace(value, "@", " at "), r"\.", " dot ")
+    abroad = F.regexp_replace(F.regexp_replace(value, r"^\+", "00"), r"[()]", "")
+    # Without the country code; most countries then write a zero before the area code.
+    national = F.regexp_replace(value, r"^\+(?:1[\x20.-]+|[0-9]{1,3}[\x20.-]*(?=\())", "")
+    national = F.regexp_replace(national, r"^\+[0-9]{1,3}[\x20.-]+", "0")
+    plain = F.regexp_replace(F.regexp_replace(national, r"\)[\x20.-]*", "-"), r"\(", "")
+    card = F.regexp_replace(F.regexp_replace(value, r"[\x20-]", ""), r"([0-9]{4})(?=[0-9])", "$1.")
+    spellings = F.when(F.col("kind") == "email", F.array(bracketed, worded)).when(F.col("kind") == "phone", F.array(abroad, national, plain))
+    return F.array_distinct(spellings.otherwise(F.array(card)))
+
+
+def _loose_examples(texts: DataFrame) -> DataFrame:
+    """All distinct candidates that teach something, with labels.
+
+    Those that the plain formats confirm count in looser spellings, which the plain
+    formats do not match. Against them stand those that the formats refuse and that
+    do not look like personal data either.
+    """
     found = texts.select(base_spans(F.col("text")).alias("base"), F.explode(candidates(F.col("text"))).alias("c"))
-    inside = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
-    ip = F.exists("base", lambda b: (b["rank"] == KINDS.index("ip")) & (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
-    rows = found.select("c.*", (inside & ~ip).cast("double").alias("label")).orderBy(F.xxhash64("value", "before"), "start").limit(max_rows)
+    touching = F.filter("base", lambda b: (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
+    rows = found.select("c.kind", "c.value", "c.before", "c.after", F.transform(touching, lambda b: b["rank"]).alias("ranks"))
+    own = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int") - 1
+    confirmed = F.exists("ranks", lambda r: r == own)
+    refused = F.forall("ranks", lambda r: r == KINDS.index("ip")) & ~_plausible()
+    rows = rows.withColumn("label", F.when(confirmed, 1.0).when(refused, 0.0)).filter("label IS NOT NULL").drop("ranks").distinct()
     rows = Scratch(texts.sparkSession, "personal_data_examples").write(rows)
-    loose = F.when(F.col("kind") == "email", F.regexp_replace(F.regexp_replace("value", "@", " (at) "), r"\.(?=[A-Za-z]+$)", " dot "))
-    loose = loose.when(F.col("kind") == "phone", F.regexp_replace(F.regexp_replace("value", r"^\+", "00"), r"[()]", ""))
-    loose = loose.otherwise(F.regexp_replace("value", r"([0-9]{4})(?=[0-9])", "$1."))
-    respelled = rows.filter("label = 1").withColumn("value", loose)
-    return rows.unionByName(respelled)
+    respelled = rows.filter("label = 1").withColumn("value", F.explode(_loose_spellings())).filter(F.size(base_spans(F.col("value"))) == 0)
+    # Hints make a refused candidate plausible, so none of those has any. Masked words keep the trees from asking for a hint.
+    masked = respelled.withColumns({side: F.regexp_replace(side, r"\p{L}", "x") for side in ("before", "after")})
+    return rows.filter("label = 0").unionByName(respelled).unionByName(masked)
 
 
 def fit_judge(texts: DataFrame, max_rows: int = 20_000, precision: float = 0.98) -> SpanJudge | None:
-    """Train the trees on at most ``max_rows`` candidates of the column ``text``, and calibrate the threshold.
+    """Train the trees on about ``max_rows`` candidates of the column ``text``, and calibrate the threshold on all others.
 
-    A fifth of the examples, by hash, is kept for the calibration. Returns None if
-    there is nothing to tell apart, or if no score has the wanted precision.
+    At least a fifth of the examples, by hash, is kept for the calibration. Returns None
+    if there is nothing to tell apart, or if no score has the wanted precision.
     """
-    examples = _described(_loose_examples(texts, max_rows)).select("features", "label", "value", "before").cache()
-    held = F.pmod(F.xxhash64("value", "before"), F.lit(5)) == 0
-    train = examples.filter(~held)
+    examples = _loose_examples(texts)
+    examples = Scratch(texts.sparkSession, "personal_data_features").write(
+        _described(examples).select("features", "label", F.pmod(F.xxhash64("kind", "value", "before"), F.lit(1 << 30)).alias("place"))
+    )
+    share = min(0.8, max_rows / max(examples.count(), 1))
+    train = examples.filter(F.col("place") < share * (1 << 30)).cache()
     if train.select("label").distinct().count() < 2:
+        train.unpersist()
         return None
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(train)
-    scored = trees.transform(examples.filter(held)).select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label")
+    train.unpersist()
+    others = trees.transform(examples.filter(F.col("place") >= share * (1 << 30)))
+    scored = others.select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label")
     counts = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
-    examples.unpersist()
     right = n = 0.0
     threshold = None
     for row in counts:

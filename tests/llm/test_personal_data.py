@@ -90,6 +90,18 @@ def test_learned_spans_are_added_and_plain_ones_stay(table):
     assert any(not s.base and s.rank == 0 for r in found if r.doc_id == 1 for s in r.spans)
 
 
+def test_national_phone_numbers_are_found(table):
+    """Numbers without a plus sign occur in the texts that the judge learns from, and are found all the same."""
+    # Invented notes; no real number.
+    national = [(5000 + i, f"Reach the office at (555) 010-{2000 + i} or 555-010-{3000 + i} after noon.") for i in range(150)]
+    df = table(made_up_notes() + national, "doc_id long, text string")
+    judge = personal_data.fit_judge(df)
+    found = personal_data.find_personal_data(df, judge).select("doc_id", personal_data.redacted(F.col("text"), F.col("spans")).alias("text"))
+    texts = {r.doc_id: r.text for r in found.collect()}
+    assert {texts[i] for i, _ in national} == {"Reach the office at [phone] or [phone] after noon."}
+    assert all("[" not in text for i, text in texts.items() if 1000 <= i < 5000)
+
+
 def test_nothing_to_learn_from(table):
     assert personal_data.fit_judge(table([], "text string")) is None
     assert personal_data.find_personal_data(table([], "text string"), None).count() == 0
