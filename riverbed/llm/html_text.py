@@ -8,6 +8,8 @@ The container with the most points holds the article. Sibling containers that
 score close to it are part of it, and an enclosing ``article`` or ``main``
 element stands for all of its parts. Menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments are left out wherever they stand.
+A class or id alone does not leave out an element that holds the article, as
+in ``<div class="site has-sidebar">``.
 
 Pages are independent of each other, so the work is one Arrow-batched map
 without a shuffle.
@@ -64,13 +66,17 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 _LEAST_SCORED = 25
 _SIBLING_SHARE = 0.2
+# Characters from which a text may be an article.
+_ARTICLE_CHARS = 500
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "aside", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "aside", "named", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool):
+    def __init__(self, tag: str, parent: _Node | None, aside: bool, named: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
+        # The nearest element, this one included, whose class or id names a part beside the article.
+        self.named: _Node | None = self if named else parent and parent.named
         self.score, self.chars, self.linked = 0.0, 0, 0
 
     def path(self):
@@ -80,31 +86,66 @@ class _Node:
             node = node.parent
 
 
-def _beside_article(tag: str, attrs: str, inside_article: bool) -> bool:
-    """Whether an element is a part of the page other than the article."""
+def _beside_article(tag: str, attrs: str, inside_article: bool) -> tuple[bool, bool]:
+    """Whether an element is a part of the page other than the article, and whether its class or id says so."""
     if tag in _ASIDE_TAGS or tag == "header" and not inside_article:
-        return True
+        return True, False
     if not attrs or tag in ("html", "body", "article", "main"):
-        return False
+        return False, False
+    named = False
     for name, *values in _NAME_ATTRIBUTES.findall(attrs):
         value, name = "".join(values), name.lower()
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return True, False
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
-                return True
+                return True, False
         elif name == "role":
             if value.lower() in _ASIDE_ROLES:
-                return True
+                return True, False
         elif not _ASIDE_NAMES.isdisjoint(w.lower() for w in _WORDS.findall(value)):
-            return True
-    return False
+            named = True
+    return False, named
+
+
+def _without_named_parts(blocks: list[tuple[_Node, str, int]], named: list[_Node], articles: list[_Node]) -> list[tuple[_Node, str, int]]:
+    """Leave out the blocks in ``named`` elements, except in those that hold the article.
+
+    These are the elements around the page's first ``main`` or ``article`` element, and
+    those with most of the text and no article's worth of it beside them. With such an
+    element, only parts of it count, and only if they are as long as an article: the
+    article may be shorter than an advert. Both lists are in page order.
+    """
+    if not named:
+        return blocks
+    first = next((n for n in articles if n.tag == "main"), None) or next((n for n in articles if n.named is None), None) or next(iter(articles), None)
+    around = {id(n) for n in first.path()} if first else set()
+    own: dict[int, int] = {}
+    for node, text, linked in blocks:
+        if len(text) >= _LEAST_SCORED:
+            own[id(node.named)] = own.get(id(node.named), 0) + len(text) - linked
+    total, inside = sum(own.values()), dict(own)
+    for node in reversed(named):
+        outer = id(node.parent.named)
+        inside[outer] = inside.get(outer, 0) + inside.get(id(node), 0)
+    # Text beside each kept element that is in no other named one.
+    beside = {id(None): 0}
+    for node in named:
+        outer = id(node.parent.named)
+        if outer not in beside:
+            continue
+        rest, held = beside[outer] + own.get(outer, 0), inside.get(id(node), 0)
+        most = 2 * held > total and rest < min(_ARTICLE_CHARS, _SIBLING_SHARE * held)
+        if id(node) in around or most and (first is None or held >= _ARTICLE_CHARS and first in node.path()):
+            beside[id(node)] = rest
+    return [block for block in blocks if id(block[0].named) in beside]
 
 
 def _blocks(page: str) -> list[tuple[_Node, str, int]]:
     """The page's text blocks in order: the element each stands in, its text, and how much of it is links."""
     node = _Node("", None, False)
     found, pieces, linked, links, at = [], [], 0, 0, 0
+    named_parts, articles = [], []
 
     def flush() -> None:
         nonlocal pieces, linked
@@ -150,11 +191,16 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
             node = node.parent
         links = 0
         inside = tag == "header" and any(n.tag in ("article", "main") for n in node.path())
-        node = _Node(tag, node, node.aside or _beside_article(tag, token["attrs"], inside))
+        aside, named = (True, False) if node.aside else _beside_article(tag, token["attrs"], inside)
+        node = _Node(tag, node, aside, named)
+        if named:
+            named_parts.append(node)
+        elif not aside and tag in ("article", "main"):
+            articles.append(node)
     if at < len(page) and not node.aside:
         pieces.append(html.unescape(page[at:]))
     flush()
-    return found
+    return _without_named_parts(found, named_parts, articles)
 
 
 def _score(blocks: list[tuple[_Node, str, int]]) -> dict[int, _Node]:

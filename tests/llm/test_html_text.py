@@ -28,6 +28,26 @@ def test_best_container_without_article_element():
     assert html_text.main_text(page(body)) == "\n\n".join(["Title", SENTENCE, SENTENCE, "Yes."])
 
 
+def test_wrappers_named_after_other_parts():
+    comments = f"<div id=comments><article><p>Reader: {SENTENCE}</p></article></div>"
+    sidebar = f"<div class=sidebar><p>Aside: {SENTENCE}</p></div>"
+    for tag in ("article", "main", "div"):
+        text = f"<{tag}><h1>Title</h1><p>{SENTENCE}</p><p>{SENTENCE}</p><p>{SENTENCE}</p></{tag}>"
+        body = f'<div class="site has-sidebar"><div class="post comments-open">{text}</div>{sidebar}{comments if tag != "div" else ""}</div>'
+        assert html_text.main_text(page(body)) == "\n\n".join(["Title", SENTENCE, SENTENCE, SENTENCE])
+
+
+def test_article_shorter_than_an_advert():
+    body = f"<div class=ad>{SENTENCE} {SENTENCE}</div><article><h1>Title</h1><p>Short.</p></article>"
+    assert html_text.main_text(page(body)) == "Title\n\nShort."
+
+
+def test_long_comments_are_not_the_article():
+    text, comments = f"<p>{SENTENCE}</p>" * 8, f"<p>Reader: {SENTENCE}</p>" * 90
+    for body in (f"<article>{text}<div class=comments>{comments}</div></article>", f"<div>{text}</div><div id=comments>{comments}</div>"):
+        assert html_text.main_text(page(body)) == "\n\n".join([SENTENCE] * 8)
+
+
 def test_siblings_of_the_best_container_belong_to_the_text():
     parts = "".join(f"<div><p>{i} {SENTENCE}</p><p>{SENTENCE}</p></div>" for i in range(3))
     body = f"<div>{parts}</div>"
