@@ -18,7 +18,7 @@ Everything runs as DataFrame and ML pipeline operations without Python on the ex
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -46,15 +46,35 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
 
 
+def labelled_sample(docs: DataFrame, vetted: DataFrame, domain_col: str, text_col: str = "text", id_col: str = "doc_id", max_rows: int = 8000) -> DataFrame:
+    """About ``max_rows`` texts with their ``domain``, and the ``weight`` of each: how many documents it stands for.
+
+    Only documents whose id is in ``vetted`` are drawn, by the hash of their id, with the
+    same number of places for every domain. Domains are counted without reading texts.
+    """
+    known = docs.select(F.col(id_col).alias("id"), F.col(domain_col).alias("domain")).filter("domain is not null")
+    known = known.join(vetted.select(F.col(id_col).alias("id")), "id", "left_semi")
+    sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
+    places = -(-max_rows // max(len(sizes), 1))
+    taken = F.lit(0.0)
+    for domain, n in sizes.items():
+        taken = F.when(F.col("domain") == domain, min(1.0, places / n)).otherwise(taken)
+    drawn = known.withColumn("taken", taken).filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("taken") * (1 << 30))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(drawn.distinct()), "id").select("text", "domain", (1 / F.col("taken")).alias("weight"))
+
+
 def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "domain", max_rows: int = 4000, features: int = 1 << 12) -> PipelineModel | None:
     """A classifier from texts to domain probabilities, learned from about ``max_rows`` labelled texts.
 
     Every domain has the same number of places in the sample, so that rare ones are
-    learned, too; texts count by how many they stand for. Copies of a text count once.
-    Returns None if there are fewer than two domains to learn.
+    learned, too; texts count by how many they stand for, on top of a column ``weight``
+    if there is one. Copies of a text count once. Returns None if there are fewer than
+    two domains to learn.
     """
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
     usable = labelled.filter(F.col(domain_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(domain_col).alias("domain"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")
+        F.col(domain_col).alias("domain"), F.col(text_col).alias("text"), weight.alias("weight"), F.xxhash64(text_col).alias("hash")
     )
     sizes = {r["domain"]: r["n"] for r in usable.groupBy("domain").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if len(sizes) < 2:
@@ -62,7 +82,7 @@ def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "
     places = -(-max_rows // len(sizes))
     taken = F.create_map(*[F.lit(x) for domain, n in sizes.items() for x in (domain, min(1.0, places / max(n, 1)))])[F.col("domain")]
     sample = usable.withColumn("taken", taken).filter(F.pmod("hash", F.lit(1 << 30)) < F.col("taken") * (1 << 30))
-    sample = sample.dropDuplicates(["domain", "hash"]).select(_words(F.col("text")).alias("words"), "domain", (1 / F.col("taken")).alias("weight"))
+    sample = sample.dropDuplicates(["domain", "hash"]).select(_words(F.col("text")).alias("words"), "domain", (F.col("weight") / F.col("taken")).alias("weight"))
     stages = [
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=features, binary=True),
@@ -134,7 +154,13 @@ def fit_rates(
 
 
 def with_mixing_rates(
-    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], text_col: str = "text", least: float = 0.0, most: float | None = None
+    docs: DataFrame,
+    labelled: DataFrame,
+    targets: Mapping[str, float],
+    text_col: str = "text",
+    least: float = 0.0,
+    most: float | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``mix_domain`` (the likeliest domain), ``mix_tokens`` and ``mix_rate`` to every document.
 
@@ -144,16 +170,18 @@ def with_mixing_rates(
     the targets that were missed. ``most`` limits how often a document may occur. Empty and
     null texts have no tokens and a rate like any other. If fewer than two domains
     can be told apart, every rate is 1. Existing columns with the three names are
-    replaced.
+    replaced. ``keep`` lists the columns to return, by default all; without the text,
+    only narrow rows are written between the steps.
     """
-    kept = [c for c in docs.columns if c.lower() not in ("mix_domain", "mix_tokens", "mix_rate")]
-    docs = docs.select(*kept)
+    kept = [c for c in keep or docs.columns if c.lower() not in ("mix_domain", "mix_tokens", "mix_rate")]
+    scratch = Scratch(docs.sparkSession, "mixing")
+    labelled = scratch.write(labelled)
     model = fit_domains(labelled)
+    scratch.drop(labelled)
     if model is None:
-        return docs.withColumns({"mix_domain": F.lit(None).cast("string"), "mix_tokens": word_count(F.col(text_col)), "mix_rate": F.lit(1.0)})
+        return docs.select(*kept, F.col(text_col).alias("mix_text")).withColumns({"mix_domain": F.lit(None).cast("string"), "mix_tokens": word_count(F.col("mix_text")), "mix_rate": F.lit(1.0)}).drop("mix_text")
     names = domain_names(model)
     total = sum(targets.get(n, 0.0) for n in names) or 1.0
-    scratch = Scratch(docs.sparkSession, "mixing")
 
     # The classifier reads each text once; the steps then read only the two narrow columns.
     packed = docs.select(F.struct(*[F.col(c) for c in kept]).alias("row"), F.col(text_col).alias("text"))
@@ -176,13 +204,13 @@ def copies(rate: Column, *key: Column) -> Column:
 
 
 def vetted_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled texts for the languages: documents that were found good and not toxic."""
-    good = read_table(spark, folder, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
-    return read_table(spark, folder, "documents").join(good, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    """A bounded sample of texts with their language, from documents that were found good and not toxic."""
+    good = read_table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
+    return labelled_sample(read_table(spark, folder, "documents"), good, "lang")
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rate and number of copies of every document in a corpus mixed to fixed shares of its languages."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    mixed = with_mixing_rates(documents, vetted_languages(spark, folder), LANGUAGE_TARGETS)
+    documents = read_table(spark, folder, "documents")
+    mixed = with_mixing_rates(documents, vetted_languages(spark, folder), LANGUAGE_TARGETS, keep=["doc_id", "source"])
     return mixed.select("doc_id", "source", "mix_domain", "mix_tokens", "mix_rate", copies(F.col("mix_rate"), F.col("doc_id")).alias("copies"))

@@ -14,7 +14,6 @@ computed once per distinct word and task.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -28,17 +27,38 @@ from riverbed.catalog import read_table
 
 _WORD = re.compile(r"\w+")
 _CACHED_WORDS = 300_000
+_CHARS_AT_ONCE = 1 << 21
 # Insults are a small share of the words even in a toxic text, so averages are scaled up to where the softmax is steep.
 _SCALE = 64.0
 # Neutral words added to every text, so that a single word does not decide on a very short one.
 _NEUTRAL_WORDS = 20
 
 
-def word_features(word: str, buckets: int, least: int = 3, most: int = 6) -> list[int]:
-    """Buckets of a word's character n-grams, with marks for its start and end, and of the word itself."""
-    marked = f"<{word[:40]}>".encode("utf-8", "replace").decode()
-    grams = {marked[i : i + n] for n in range(least, most + 1) for i in range(len(marked) - n + 1)} | {marked}
-    return [zlib.crc32(g.encode()) % buckets for g in grams]
+def word_features(words: Sequence[str], buckets: int, least: int = 3, most: int = 6) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words' character n-grams, with marks for start and end, and of the words themselves.
+
+    Returns the buckets and, for each, the place of its word; words may be of any length.
+    """
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    if len(words) == 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    letters = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), sizes)
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(letters)) - starts[word]
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    powers = np.multiply.accumulate(np.full(int(sizes.max()), factor))
+    hashes, owners = [np.add.reduceat(letters * powers[place], starts)], [np.arange(len(words))]
+    rolling = np.zeros(len(letters), np.uint64)
+    for n in range(1, min(most, len(letters)) + 1):
+        rolling[: len(letters) - n + 1] = rolling[: len(letters) - n + 1] * np.uint64(1_000_003) + letters[n - 1 :]
+        if n >= least:
+            inside = place + n <= sizes[word]
+            hashes.append(rolling[inside] + np.uint64(n))
+            owners.append(word[inside])
+    mixed = np.concatenate(hashes) * factor
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), np.concatenate(owners)
 
 
 @dataclass(frozen=True)
@@ -48,27 +68,22 @@ class ToxicityModel:
     grams: np.ndarray
     intercept: float
 
-    def word_weight(self, word: str) -> float:
-        return float(self.grams[word_features(word, len(self.grams))].mean())
+    def word_weights(self, words: Sequence[str]) -> np.ndarray:
+        bucket, word = word_features(words, len(self.grams))
+        return np.bincount(word, self.grams[bucket], len(words)) / np.maximum(np.bincount(word, minlength=len(words)), 1)
 
     def scorer(self):
         """A function from texts to probabilities that remembers the words it has met."""
-        model = self
-
-        class Weights(dict):
-            def __missing__(self, word: str) -> float:
-                value = model.word_weight(word)
-                if len(self) < _CACHED_WORDS:
-                    self[word] = value
-                return value
+        weights: dict[str, float] = {}
 
-        weights = Weights()
-
-        def score(text: str | None) -> float:
-            words, shares = word_shares(text)
-            values = np.fromiter(map(weights.__getitem__, words), np.float64, len(words))
-            logit = float(values @ shares) + model.intercept
-            return float(1 / (1 + np.exp(-np.clip(logit, -40, 40))))
+        def score(texts: Sequence[str | None]) -> np.ndarray:
+            described = [word_shares(text) for text in texts]
+            if len(weights) > _CACHED_WORDS:
+                weights.clear()
+            new = list({word for words, _ in described for word in words if word not in weights})
+            weights.update(zip(new, self.word_weights(new).tolist(), strict=True))
+            sums = [np.fromiter(map(weights.__getitem__, words), np.float64, len(words)) @ shares for words, shares in described]
+            return 1 / (1 + np.exp(-np.clip(np.array(sums, np.float64) + self.intercept, -40, 40)))
 
         return score
 
@@ -82,15 +97,13 @@ def word_shares(text: str | None) -> tuple[list[str], np.ndarray]:
 
 def _gram_rows(texts: Sequence[str], buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's n-grams with their part in its average."""
-    seen: dict[str, np.ndarray] = {}
     rows = []
     for text in texts:
         words, shares = word_shares(text)
-        grams = [seen[w] if w in seen else seen.setdefault(w, np.array(word_features(w, buckets))) for w in words]
-        parts = [np.full(len(g), s / len(g)) for g, s in zip(grams, shares, strict=True)]
-        distinct, place = np.unique(np.concatenate([*grams, np.empty(0, np.int64)]), return_inverse=True)
-        part = np.bincount(place, np.concatenate([*parts, np.empty(0)]), len(distinct))
-        rows.append((distinct.astype(np.int32), part.astype(np.float32)))
+        bucket, word = word_features(words, buckets)
+        parts = (shares / np.maximum(np.bincount(word, minlength=len(words)), 1))[word]
+        distinct, place = np.unique(bucket, return_inverse=True)
+        rows.append((distinct.astype(np.int32), np.bincount(place, parts, len(distinct)).astype(np.float32)))
     return rows
 
 
@@ -124,7 +137,8 @@ def fit(
         common[grams] += 1
     common = common >= least_texts
     number, n = (np.cumsum(common) - 1).astype(np.int32), int(common.sum())
-    rows = [(number[g[common[g]]], part[common[g]]) for g, part in rows]
+    for i, (grams, part) in enumerate(rows):
+        rows[i] = (number[grams[common[grams]]], part[common[grams]])
 
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dims, 1 / dims, (n, dims))
@@ -154,10 +168,29 @@ def fit(
     return ToxicityModel(weights, intercept)
 
 
-def training_sample(labelled: DataFrame, max_rows: int = 6000, max_chars: int = 8000) -> tuple[list[str], list[int]]:
-    """A bounded, repeatable sample of (text, label) rows: the first ``max_rows`` by hash, of texts up to ``max_chars`` long."""
-    usable = labelled.filter(F.col("label").isin(0, 1) & (F.length("text") <= max_chars))
-    rows = usable.orderBy(F.xxhash64("text"), "label").limit(max_rows).toPandas()
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 15_000_000) -> tuple[list[str], list[int]]:
+    """A bounded, repeatable sample of texts with their labels (0 or 1).
+
+    ``docs`` has the columns ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``label``. Labelled ids are drawn by their hash, about ``max_rows`` of them, and
+    only their texts are looked at. Copies of a text count once. Texts are whole and of
+    any length; if they exceed ``max_chars`` together, the last ones by hash are left out.
+    """
+    usable = labels.filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    spread = 1 << 30
+    share = min(1.0, max_rows / max(usable.count(), 1))
+    drawn = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(spread)) < int(share * spread)).groupBy("doc_id").agg(F.min("label").alias("label"))
+    drawn = drawn.sparkSession.createDataFrame(drawn.collect(), drawn.schema)
+    found = docs.join(F.broadcast(drawn), "doc_id").filter("text is not null")
+    sizes = found.select("doc_id", F.length("text").alias("size"), F.xxhash64("text").alias("hash")).collect()
+    taken, total = {}, 0
+    for row in sorted(sizes, key=lambda r: (r["hash"], r["doc_id"])):
+        if row["hash"] not in taken and total + row["size"] <= max_chars:
+            taken[row["hash"]] = row["doc_id"]
+            total += row["size"]
+    chosen = drawn.sparkSession.createDataFrame([(i,) for i in taken.values()], drawn.select("doc_id").schema)
+    rows = found.join(F.broadcast(chosen), "doc_id").select("text", "label", "doc_id").toPandas()
+    rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
     return rows["text"].tolist(), rows["label"].tolist()
 
 
@@ -173,7 +206,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = shared.value.scorer()
         for texts in batches:
-            yield texts.map(scorer, na_action=None).astype("float64")
+            # Groups of a bounded number of characters, however long the texts are.
+            group = texts.str.len().fillna(0).cumsum() // _CHARS_AT_ONCE
+            yield pd.concat([pd.Series(scorer(part.tolist())) for _, part in texts.groupby(group)] or [pd.Series(dtype="float64")])
 
     return docs.withColumn(score_col, score(F.col(text_col)))
 
@@ -182,7 +217,7 @@ def fit_on_labels(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the labelled documents, without the fifth of them that is held out for tests."""
     labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return fit(*training_sample(documents.join(labels, "doc_id")))
+    return fit(*training_sample(documents, labels))
 
 
 def held_out(doc_id):

@@ -25,9 +25,36 @@ def test_model_on_held_out_texts_and_new_spellings():
     train, test = rows[:700], rows[700:]
     model = toxicity.fit([t for t, _ in train], [y for _, y in train], buckets=1 << 16)
     score = model.scorer()
-    right = sum((score(t) >= 0.5) == bool(y) for t, y in test)
+    right = sum((s >= 0.5) == bool(y) for s, (_, y) in zip(score([t for t, _ in test]), test, strict=True))
     assert right / len(test) >= 0.9
-    assert score("what a grobnikk you are vuzzledd") > 0.5 > score("what a day you have had")
+    toxic, clean = score(["what a grobnikk you are vuzzledd", "what a day you have had"])
+    assert toxic > 0.5 > clean
+
+
+def test_words_count_in_full():
+    stem = "x" * 50
+    bucket, word = toxicity.word_features([stem + "abc", stem + "xyz", ""], 1 << 20)
+    assert set(bucket[word == 0]) != set(bucket[word == 1])
+    rows = labelled_texts(900, 3)
+    # A script without spaces: all words of a text run together into one.
+    joined = [("".join(t.split()), y) for t, y in rows]
+    model = toxicity.fit([t for t, _ in joined[:700]], [y for _, y in joined[:700]], buckets=1 << 16)
+    scores = model.scorer()([t for t, _ in joined[700:]])
+    toxic = [s for s, (_, y) in zip(scores, joined[700:], strict=True) if y]
+    clean = [s for s, (_, y) in zip(scores, joined[700:], strict=True) if not y]
+    assert sum(toxic) / len(toxic) > sum(clean) / len(clean) + 0.2
+
+
+def test_sample_is_bounded_and_whole(table):
+    docs = [(i, f"text {i % 500}") for i in range(1000)] + [(2000, "long " * 30_000), (2001, None)]
+    labels = [(i, i % 2) for i in range(1000)] + [(2000, 1), (2001, 1), (None, 1), (3000, None)]
+    args = table(docs, "doc_id long, text string"), table(labels, "doc_id long, label int")
+    texts, found = toxicity.training_sample(*args, max_rows=5000)
+    assert len(texts) == len(set(texts)) == 501 and "long " * 30_000 in texts and set(found) == {0, 1}
+    texts, _ = toxicity.training_sample(*args, max_rows=100)
+    assert 50 < len(texts) < 150
+    texts, _ = toxicity.training_sample(*args, max_chars=1000)
+    assert 0 < sum(map(len, texts)) <= 1000
 
 
 def test_scores_of_odd_texts(table):
@@ -41,8 +68,8 @@ def test_scores_of_odd_texts(table):
 
 
 def test_without_labels_to_learn_from():
-    assert toxicity.fit([], []).scorer()("any text") == 0.5
-    assert toxicity.fit(["a", "b"], [0, 0]).scorer()("any text") < 0.5
+    assert toxicity.fit([], []).scorer()(["any text"])[0] == 0.5
+    assert toxicity.fit(["a", "b"], [0, 0]).scorer()(["any text"])[0] < 0.5
 
 
 def test_document_scores_separate_the_labels(spark, data_dir):
