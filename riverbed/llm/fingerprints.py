@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from riverbed.catalog import read_table
 
-_LEAF_CHARS = 32
+# A leaf of 16 characters or more ends after a space that follows an e or s, or after 64 characters without one.
+# So leaves line up again after an edit.
+_LEAF = r"(?s).{16,64}?(?:(?<=[es])\s|\z)|.{1,64}"
 _LEAF_CODE = 4
 
 
 def _leaf_codes(paragraph: Column) -> Column:
-    """A code of four characters (24 bits of MD5 in base 64) for each run of 32 characters; an empty paragraph has one."""
-    starts = F.sequence(F.lit(0), F.greatest(F.length(paragraph) - 1, F.lit(0)), F.lit(_LEAF_CHARS))
-    return F.transform(starts, lambda at: F.substring(F.base64(F.unhex(F.md5(F.substring(paragraph, at + 1, F.lit(_LEAF_CHARS)).cast("binary")))), 1, _LEAF_CODE))
+    """A code of four characters (24 bits of MD5 in base 64) for each leaf; an empty paragraph has one."""
+    leaves = F.regexp_extract_all(paragraph, F.lit(_LEAF), F.lit(0))
+    leaves = F.when(paragraph == "", F.array(F.lit(""))).otherwise(leaves)
+    return F.transform(leaves, lambda leaf: F.substring(F.base64(F.unhex(F.md5(leaf.cast("binary")))), 1, _LEAF_CODE))
 
 
 def merkle_tree(text: Column) -> Column:

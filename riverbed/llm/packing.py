@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +29,16 @@ from riverbed.llm.scratch import Scratch
 # How this family of byte-level vocabularies splits a text before merging bytes.
 _PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _CHARS_AT_ONCE = 1 << 20
+# The faster encoder runs out of stack on longer stretches of white space.
+_LONG_SPACE = re.compile(r"\s{65536}")
 
 
 def load_encoder(path: str):
     """A function from texts to token ids for a byte-level BPE file of the ``tokenizers`` library.
 
     The vocabulary is run by ``tiktoken``, which gives the same ids several times
-    faster. Special tokens that stand in a text get their own id.
+    faster, except for texts with very long stretches of white space. Special tokens that
+    stand in a text get their own id.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -49,7 +53,7 @@ def load_encoder(path: str):
     encode = tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encoder(text: str) -> list[int]:
-        if any(token in text for token in special):
+        if any(token in text for token in special) or (len(text) >= 65536 and _LONG_SPACE.search(text)):
             return tokenizer.encode(text, add_special_tokens=False).ids
         return encode(text)
 

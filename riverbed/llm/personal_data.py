@@ -48,6 +48,7 @@ _HINTS = {
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|debit|iban|karte|carte|tarjeta)\b",
 }
 _AROUND = 24
+_BLOCK = 256
 # Formats of national phone numbers: with an area code in parentheses or after a zero, or in the usual groups.
 _NATIONAL = (
     r"^(?:\(0?[1-9][0-9]{1,4}\)|00?[1-9][0-9]*[\x20./()-]|1?[\x20.-]?[2-9][0-9]{2}[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"
@@ -63,20 +64,42 @@ def _record(**fields: Column) -> Column:
 
 
 def _positions(text: Column, pattern: str) -> Column:
-    """All leftmost non-overlapping matches of a pattern as an array of (text, start, end)."""
+    """All leftmost non-overlapping matches of a pattern as an array of (value, start, end, before, after).
+
+    ``before`` and ``after`` are the characters around a match, up to 24 on each side.
+    """
     # The text between matches has as many pieces as there are matches, plus one; their lengths give the positions.
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = _record(gaps=F.split(text, pattern, -1), found=F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    none = F.array().cast("array<struct<value:string,start:int,end:int,before:string,after:string>>")
+
+    def walked(parts: Column) -> Column:
+        gaps, found = parts["gaps"], parts["found"]
+
+        def step(done: Column, i: Column) -> Column:
+            before, match = F.concat(done["tail"], F.get(gaps, i)), F.get(found, i)
+            start = done["at"] + F.length(F.get(gaps, i))
+            end = start + F.length(match)
+            # No match is shorter than six characters, so four of them and what lies between are enough.
+            following = [F.coalesce(F.get(side, i + k), F.lit("")) for k in range(1, 5) for side in (gaps, found)]
+            span = _record(value=match, start=start, end=end, before=_last(before), after=F.substring(F.concat(*following), 1, _AROUND))
+            return _record(at=end, tail=_last(F.concat(before, match)), spans=F.concat(done["spans"], F.array(span)))
+
+        def block(done: Column, first: Column) -> Column:
+            # Matches are gathered in blocks, so that adding one never copies all those before it.
+            places = F.sequence(first, F.least(first + _BLOCK, F.size(found)) - 1)
+            inside = F.aggregate(places, _record(at=done["at"], tail=done["tail"], spans=none), step)
+            return _record(at=inside["at"], tail=inside["tail"], blocks=F.concat(done["blocks"], F.array(inside["spans"])))
+
+        firsts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(_BLOCK))
+        begin = _record(at=F.lit(0), tail=F.lit(""), blocks=F.array().cast("array<array<struct<value:string,start:int,end:int,before:string,after:string>>>"))
+        return F.when(F.size(found) > 0, F.flatten(F.aggregate(firsts, begin, block)["blocks"])).otherwise(none)
+
+    # The pieces are bound once, as the only element of an array, and not cut anew for every match.
+    return F.transform(F.array(pieces), walked)[0]
 
-    def step(done: Column, i: Column) -> Column:
-        start = done["at"] + F.get(gaps, i)
-        match = F.get(found, i)
-        end = start + F.length(match)
-        return _record(at=end, spans=F.concat(done["spans"], F.array(_record(value=match, start=start, end=end))))
 
-    none = F.array().cast("array<struct<value:string,start:int,end:int>>")
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), _record(at=F.lit(0), spans=none), step)
-    return F.when(F.size(found) > 0, walked["spans"]).otherwise(none)
+def _last(text: Column) -> Column:
+    return F.right(text, F.lit(_AROUND))
 
 
 def _digits(value: Column) -> Column:
@@ -119,18 +142,8 @@ def candidates(text: Column) -> Column:
     """Spans that may be personal data in a looser spelling, with the text around them; they may overlap each other."""
 
     def of_kind(kind: str, pattern: str) -> Column:
-        def described(s: Column) -> Column:
-            before = F.greatest(s["start"] - _AROUND, F.lit(0))
-            return _record(
-                kind=F.lit(kind),
-                start=s["start"],
-                end=s["end"],
-                value=s["value"],
-                before=F.substring(text, before + 1, s["start"] - before),
-                after=F.substring(text, s["end"] + 1, F.lit(_AROUND)),
-            )
-
-        return F.transform(_positions(text, pattern), described)
+        fields = ("start", "end", "value", "before", "after")
+        return F.transform(_positions(text, pattern), lambda s: _record(kind=F.lit(kind), **{f: s[f] for f in fields}))
 
     return F.concat(*[of_kind(kind, pattern) for kind, pattern in _LOOSE.items()])
 
