@@ -85,3 +85,21 @@ def object_entries(v: Column | str, *keys: str | int) -> Column:
     """The object at a path as ``map<string, variant>``; null when absent or not an object."""
     return F.try_variant_get(_col(v), path(*keys), "map<string,variant>")
 
+
+# Numbers lose their spelling when JSON is parsed (2.50 becomes 2.5). Read exactly, they are kept as texts behind this mark.
+_NUMBER_MARK = "\u0001"
+# From the end of the last number on: everything up to the next one, with string tokens passed over as a whole.
+_NEXT_NUMBER = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+)
+
+
+def parse_exact(text: Column | str) -> Column:
+    """JSON text to a variant whose numbers keep their spelling; read its texts with ``exact_text``."""
+    return F.try_parse_json(F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"\\\\u0001$2"'))
+
+
+def exact_text(v: Column | str) -> Column:
+    """An exactly parsed value as text: strings unquoted, numbers as written, lists and objects as compact JSON."""
+    return F.regexp_replace(F.regexp_replace(variant_text(v), "^" + _NUMBER_MARK, ""), r'"\\u0001([^"]*)"', "$1")

@@ -10,7 +10,7 @@ from riverbed.catalog import read_table, stream_table
 from riverbed.functions.lenient import relative_time
 from riverbed.operators import series
 from riverbed.operators.increments import ts
-from riverbed.session import in_utc, run_folder
+from riverbed.session import ensure_checkpoint_dir, in_utc, run_folder
 from riverbed.streaming.merge import start_with_rocksdb_state
 
 TAG_VALUES_SCHEMA = StructType(
@@ -121,25 +121,30 @@ def recorded_values_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asset_tree(elements: DataFrame) -> DataFrame:
-    """Elements reachable from a root (null parent) with depth and path, by a recursive query.
+    """Elements reachable from a root (null parent) with depth and path, in trees of any depth.
 
-    Each step joins the previous level's elements to their children, so the
-    recursion depth is the tree's depth; orphans, their descendants and
-    cycles are never reached from a root.
+    Every element first knows its parent. In each round it takes over what that ancestor
+    knows of its own, so the distance doubles and a tree of depth n takes about log2(n)
+    joins. Orphans and their descendants fall out where an ancestor is missing; when a
+    round brings no more elements to their root, the rest hang on cycles.
     """
-    spark = elements.sparkSession
-    return spark.sql(
-        r"""
-        WITH RECURSIVE tree(element_id, parent_id, name, depth, path) AS (
-          SELECT element_id, parent_id, name, 0, concat('\\', name) FROM {elements} WHERE parent_id IS NULL
-          UNION ALL
-          SELECT e.element_id, e.parent_id, e.name, t.depth + 1, concat(t.path, '\\', e.name)
-          FROM {elements} e JOIN tree t ON e.parent_id = t.element_id
+    ensure_checkpoint_dir(elements.sparkSession)
+    names = elements.select("element_id", "parent_id", "name")
+    path = F.concat(F.lit("\\"), F.col("name")).alias("path")
+    known = names.select("element_id", F.col("parent_id").alias("above"), F.lit(0).alias("depth"), path)
+    known = known.withColumn("depth", F.when(F.col("above").isNull(), 0).otherwise(1)).checkpoint()
+    waiting = known.filter("above IS NOT NULL").count()
+    while waiting:
+        ancestors = known.select(F.col("element_id").alias("above"), F.col("above").alias("_above"), F.col("depth").alias("_depth"), F.col("path").alias("_path"))
+        climbed = known.filter("above IS NOT NULL").join(ancestors, "above").select(
+            "element_id", F.col("_above").alias("above"), (F.col("depth") + F.col("_depth")).alias("depth"), F.concat("_path", "path").alias("path")
         )
-        SELECT element_id, parent_id, name, CAST(depth AS INT) AS depth, path FROM tree
-        """,
-        elements=elements.select("element_id", "parent_id", "name"),
-    )
+        known = known.filter("above IS NULL").unionByName(climbed).checkpoint()
+        before, waiting = waiting, known.filter("above IS NOT NULL").count()
+        if waiting == before:
+            break
+    reached = known.filter("above IS NULL").select("element_id", "depth", "path")
+    return names.join(reached, "element_id").select("element_id", "parent_id", "name", F.col("depth").cast("int").alias("depth"), "path")
 
 
 def unreachable_elements(elements: DataFrame, tree: DataFrame) -> DataFrame:
@@ -154,7 +159,9 @@ def asset_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     Unreachable elements are reported to a table next to the run.
     """
     elements = read_table(spark, root, "asset_elements")
-    tree = asset_tree(elements)
+    path = run_folder(spark, "asset_hierarchy")
+    asset_tree(elements).write.parquet(path)
+    tree = spark.read.parquet(path)
     unreachable_elements(elements, tree).select("element_id", "parent_id", "name").write.mode("overwrite").parquet(
         run_folder(spark, "unreachable_elements")
     )

@@ -67,6 +67,16 @@ def hl7_message_times(spark: SparkSession, root: str) -> DataFrame:
     return msgs.select("path", "message_index", raw.alias("message_timestamp"), H.hl7_timestamp(raw).alias("message_time"))
 
 
+@in_utc
+def hl7_field_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of every field, with all repetitions, components and subcomponents, numbered from 1.
+
+    Fields are split by the separators of their own message, and escapes are decoded in the
+    single values only. Empty values and the separators themselves (MSH-1 and MSH-2) give no rows.
+    """
+    return H.field_values(_segments(spark, root))
+
+
 def _of_type(segs: DataFrame, kind: str) -> DataFrame:
     return segs.filter(F.col("segment_type") == kind)
 

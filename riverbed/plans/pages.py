@@ -474,12 +474,15 @@ SURVEY_METADATA_KEYS = [
 ]
 
 
-def survey_responses(pages: DataFrame) -> DataFrame:
-    """Survey responses, one per responseId (taken from its greatest page), with page and position."""
-    recs = parsed_pages(pages, "surveys").select(
+def survey_responses(pages: DataFrame, exact: bool = False) -> DataFrame:
+    """Survey responses, one per responseId (taken from its greatest page), with page and position.
+
+    With ``exact`` numbers keep their spelling and are read with ``exact_text``.
+    """
+    recs = parsed_pages(pages, "surveys", exact).select(
         "page_id", F.col("work_key").alias("survey_id"), F.posexplode(J.array("_body", "result", "responses")).alias("_pos", "_r")
     )
-    recs = recs.withColumn("response_id", J.text("_r", "responseId")).filter(F.col("response_id").isNotNull())
+    recs = recs.withColumn("response_id", (J.exact_text if exact else J.variant_text)(J.sub("_r", "responseId"))).filter(F.col("response_id").isNotNull())
     version = [F.col("page_id"), -F.col("_pos")]
     latest = latest_records(recs.withColumn("_wrap", F.to_variant_object(F.struct("survey_id", "_r"))), ["response_id"], version, F.col("_wrap"))
     return latest.select(
@@ -547,9 +550,9 @@ def snake_case_keys(spark: SparkSession, root: str) -> DataFrame:
 @in_utc
 def stringify_complex(spark: SparkSession, root: str) -> DataFrame:
     """Polymorphic survey values as text: strings and nulls pass, other values become compact JSON."""
-    responses = survey_responses(_pages(spark, root))
+    responses = survey_responses(_pages(spark, root), exact=True)
     entries = responses.select("response_id", F.explode(J.object_entries("_r", "values")).alias("value_key", "_v"))
-    return entries.select("response_id", "value_key", J.variant_text("_v").alias("value_text"))
+    return entries.select("response_id", "value_key", J.exact_text("_v").alias("value_text"))
 
 
 # ---- Timesheets ---------------------------------------------------------------

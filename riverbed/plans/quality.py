@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DecimalType, IntegerType, StringType, StructType, TimestampType
 
-from riverbed.session import in_utc
 from riverbed.catalog import read_table
 from riverbed.functions import json as J
+from riverbed.functions.declared import coerce, member, source_key
 from riverbed.functions.lenient import (
     number_from_variant,
     to_bool_lenient,
@@ -21,6 +22,7 @@ from riverbed.functions.lenient import (
     to_long_lenient,
     to_timestamp_lenient,
 )
+from riverbed.session import in_utc, run_folder
 
 
 def _user_payloads(spark: SparkSession, root: str, objects_only: bool = False) -> DataFrame:
@@ -64,12 +66,12 @@ def _is_container(v: Column) -> Column:
 
 
 def scalar_text(v: Column) -> Column:
-    """Any JSON scalar as its text (strings unquoted); objects and arrays are a wrong shape (null)."""
-    return F.when(~_is_container(v), J.variant_text(v))
+    """Any exactly parsed JSON scalar as its text (strings unquoted); objects and arrays are a wrong shape (null)."""
+    return F.when(~_is_container(v), J.exact_text(v))
 
 
 def conform_users(payloads: DataFrame, strict: bool = False) -> DataFrame:
-    """Coerce parsed user payloads (column ``_v``) to the declared user schema.
+    """Coerce user payloads (column ``payload``, parsed as ``_v``) to the declared user schema.
 
     Lenient mode nulls wrong shapes: strings take any scalar, ``score`` takes
     numbers or numeric text, ``isVerified`` boolean words and digits,
@@ -79,10 +81,13 @@ def conform_users(payloads: DataFrame, strict: bool = False) -> DataFrame:
     the first wrong shape instead.
     """
     v = F.col("_v")
+    # Texts come from a second reading that keeps the spelling of numbers.
+    payloads = payloads.withColumn("_exact", J.parse_exact("payload"))
+    given = F.col("_exact")
     addr = J.sub(v, "address")
     addr_ok = J.is_object(addr) & (J.sub(addr, "city").isNotNull() | J.sub(addr, "postalCode").isNotNull())
     tags = J.sub(v, "tags")
-    tag_list = F.transform(J.array(v, "tags"), lambda e: scalar_text(e))
+    tag_list = F.transform(J.array(given, "tags"), lambda e: scalar_text(e))
     tags_out = F.when(J.is_array(tags), tag_list).when(
         J.variant_type(tags) == "STRING", F.array(F.try_variant_get(tags, "$", "string"))
     )
@@ -90,15 +95,15 @@ def conform_users(payloads: DataFrame, strict: bool = False) -> DataFrame:
     verified_v = J.sub(v, "isVerified")
     updated_v = J.sub(v, "updatedAt")
     cols = {
-        "id": scalar_text(J.sub(v, "id")),
-        "email": scalar_text(J.sub(v, "email")),
-        "display_name": scalar_text(J.sub(v, "displayName")),
-        "status": scalar_text(J.sub(v, "status")),
-        "updated_at": to_timestamp_lenient(scalar_text(updated_v)),
+        "id": scalar_text(J.sub(given, "id")),
+        "email": scalar_text(J.sub(given, "email")),
+        "display_name": scalar_text(J.sub(given, "displayName")),
+        "status": scalar_text(J.sub(given, "status")),
+        "updated_at": to_timestamp_lenient(scalar_text(J.sub(given, "updatedAt"))),
         "score": to_double_lenient(number_from_variant(score_v)),
         "is_verified": to_bool_lenient(verified_v),
-        "city": F.when(addr_ok, scalar_text(J.sub(addr, "city"))),
-        "postal_code": F.when(addr_ok, scalar_text(J.sub(addr, "postalCode"))),
+        "city": F.when(addr_ok, scalar_text(J.sub(given, "address", "city"))),
+        "postal_code": F.when(addr_ok, scalar_text(J.sub(given, "address", "postalCode"))),
         "tags": tags_out,
     }
     out = payloads.select("change_id", *[c.alias(n) for n, c in cols.items()], "_v")
@@ -127,6 +132,54 @@ def conform_payload(spark: SparkSession, root: str, strict: bool = False) -> Dat
     return conform_users(_user_payloads(spark, root), strict=strict)
 
 
+ORDER_LINE = StructType([member("sku", StringType()), member("qty", IntegerType()), member("unitPrice", DecimalType(18, 2))])
+ORDER_SCHEMA = StructType(
+    [
+        member("id", StringType()),
+        member("user_id", StringType(), "userId"),
+        member("amount", DecimalType(18, 2)),
+        member("currency", StringType()),
+        member("status", StringType()),
+        member("updated_at", TimestampType(), "updatedAt"),
+        member("lines", ArrayType(ORDER_LINE)),
+    ]
+)
+
+
+def conform_strictly(rows: DataFrame, payload: str, schema: StructType, bad_field: str = "bad_field") -> DataFrame:
+    """Type a JSON payload by a declared schema; a row that does not fit is bad as a whole.
+
+    The other columns of ``rows`` are followed by those of the schema and by ``bad_field``:
+    the payload's first member that does not fit, 'payload' if it is no JSON object, or
+    null. A bad row has null in all columns of the schema.
+    """
+    kept = [c for c in rows.columns if c != payload]
+    parsed = rows.select(*kept, J.parse_exact(payload).alias("_v"))
+    parts = {f: coerce(J.sub("_v", source_key(f)), f.dataType) for f in schema.fields}
+    bad = F.lit(None).cast("string")
+    for field, (_, fits) in reversed(parts.items()):
+        bad = F.when(~fits, F.lit(source_key(field))).otherwise(bad)
+    checked = parsed.withColumn("_bad", F.when(~J.is_object("_v"), F.lit("payload")).otherwise(bad))
+    values = [F.when(F.col("_bad").isNull(), value).alias(field.name) for field, (value, _) in parts.items()]
+    return checked.select(*kept, *values, F.col("_bad").alias(bad_field))
+
+
+@in_utc
+def typed_orders_quarantine(spark: SparkSession, root: str, schema: StructType = ORDER_SCHEMA) -> DataFrame:
+    """Order payloads typed strictly by a declared schema, with the field that kept a row out.
+
+    Good rows are written to the order table and bad ones, with their payload, apart from it.
+    """
+    feed = read_table(spark, root, "change_feed").filter("source_table = 'orders' AND op = 'upsert'")
+    rows = feed.select("change_id", "payload").dropDuplicates(["change_id"]).withColumn("landed", F.col("payload"))
+    typed = conform_strictly(rows, "payload", schema)
+    # One pass writes both; a good row has no use for its landed text.
+    typed = typed.withColumns({"landed": F.when(F.col("bad_field").isNotNull(), F.col("landed")), "quarantined": F.col("bad_field").isNotNull()})
+    folder = run_folder(spark, "typed_orders")
+    typed.write.partitionBy("quarantined").parquet(folder)
+    return spark.read.schema(typed.schema).parquet(folder).drop("landed", "quarantined")
+
+
 DECLARED_USER_PATHS = [
     "id",
     "email",

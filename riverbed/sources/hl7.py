@@ -190,6 +190,21 @@ def value(
     return decode_escapes(v)
 
 
+def field_values(segs: DataFrame) -> DataFrame:
+    """One row per value of segment rows: field, repetition, component and subcomponent numbers, and the decoded text."""
+    place = ["path", "message_index", "segment_index", "segment_type"]
+    separators = ["fs", "cs", "rs", "es", "ss"]
+    rows = segs.select(*place, *separators, F.posexplode("fields").alias("field_no", "_raw"))
+    rows = rows.filter((F.col("_raw") != "") & (F.col("field_no") > F.when(F.col("segment_type") == "MSH", 2).otherwise(0)))
+    numbers = ["field_no"]
+    for name, separator in (("repetition_no", "rs"), ("component_no", "cs"), ("subcomponent_no", "ss")):
+        parts = split_on(F.col("_raw"), F.col(separator))
+        rows = rows.select(*place, *separators, *numbers, F.posexplode(parts).alias(name, "_part")).filter("_part != ''")
+        rows = rows.withColumn(name, F.col(name) + 1).withColumnRenamed("_part", "_raw")
+        numbers.append(name)
+    return rows.select(*place, *numbers, decode_escapes(F.col("_raw")).alias("value")).filter("value IS NOT NULL")
+
+
 def set_id(n: int = 1) -> Column:
     """A segment's set id (field n) as int; blank or not a number gives null."""
     t = F.trim(field(n))

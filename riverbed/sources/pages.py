@@ -30,9 +30,12 @@ def ok_pages(pages: DataFrame, source: str | None = None) -> DataFrame:
     return out
 
 
-def parsed_pages(pages: DataFrame, source: str | None = None) -> DataFrame:
-    """OK pages with the body parsed to VARIANT in ``_body`` (null when it does not parse)."""
-    return ok_pages(pages, source).withColumn("_body", J.parse("body"))
+def parsed_pages(pages: DataFrame, source: str | None = None, exact: bool = False) -> DataFrame:
+    """OK pages with the body parsed to VARIANT in ``_body`` (null when it does not parse).
+
+    With ``exact`` numbers keep their spelling and are read with ``exact_text``.
+    """
+    return ok_pages(pages, source).withColumn("_body", (J.parse_exact if exact else J.parse)("body"))
 
 
 def drain_chains(pages: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def drain_chains(pages: DataFrame) -> DataFrame:
     return ok.join(kept, on="page_id", how="left_semi")
 
 
-def page_records(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
+def page_records(pages: DataFrame, observation: Observation | None = None, exact: bool = False) -> DataFrame:
     """One row per record of each OK page: ``record_index`` and the record as ``_rec`` (VARIANT).
 
     A body that is an array holds the records itself; otherwise the first of
@@ -64,7 +67,7 @@ def page_records(pages: DataFrame, observation: Observation | None = None) -> Da
     holding an array does. Bodies with none, or that do not parse, give no
     rows; with an ``observation`` the unparsable pages are counted.
     """
-    parsed = parsed_pages(pages)
+    parsed = parsed_pages(pages, exact=exact)
     if observation is not None:
         parsed = parsed.observe(
             observation,
