@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def written(table: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it read back, so that using it does not compute it again."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def stream_table(spark: SparkSession, root: str, name: str, schema=None, max_files: int | None = None) -> DataFrame:
     """Read a landed table as a file stream with a declared schema.
 

@@ -174,14 +174,14 @@ def session_length_histogram(
 
 
 @in_utc
-def append_only_ingest(spark: SparkSession, root: str) -> DataFrame:
+def append_only_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Landed events appended to a target folder exactly once across micro-batches and restarts.
 
     The stream reads with a declared schema; the file sink's commit log and
     the checkpoint make a retried batch replace only itself, and a restart
     resumes after the last committed batch. Nothing is merged or deduplicated.
     """
-    folder = run_folder(spark, "events_append")
+    folder = folder or run_folder(spark, "events_append")
     stream = stream_table(spark, root, "product_events", PRODUCT_EVENTS_SCHEMA)
     cols = ["uuid", "user_id", "device_id", "event_type", "event_time", "server_upload_time", "session_id", "event_properties"]
     query = (
@@ -196,13 +196,13 @@ def append_only_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 @in_utc
-def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
+def deduplicated_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Streaming removal of exact event repeats by uuid; delivered uuids are remembered across restarts.
 
     The uuids seen so far live in the stream's state store (kept in the
     checkpoint), so a repeat is dropped however late it arrives.
     """
-    folder = run_folder(spark, "events_dedup")
+    folder = folder or run_folder(spark, "events_dedup")
     stream = stream_table(spark, root, "product_events", PRODUCT_EVENTS_SCHEMA)
     cols = ["uuid", "user_id", "event_type", "event_time", "server_upload_time", "session_id", "revenue"]
     writer = (

@@ -99,14 +99,14 @@ def relative_window_counts(
 
 
 @in_utc
-def recorded_values_ingest(spark: SparkSession, root: str) -> DataFrame:
+def recorded_values_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Recorded tag values appended from a stream, exact re-reads dropped, late rows kept.
 
     Rows already delivered are remembered in the stream's state store (in the
     checkpoint), with no watermark, so a re-read is dropped however late it
     lands and a restart neither loses nor repeats rows.
     """
-    folder = run_folder(spark, "recorded_values")
+    folder = folder or run_folder(spark, "recorded_values")
     stream = stream_table(spark, root, "tag_values", TAG_VALUES_SCHEMA)
     cols = [f.name for f in TAG_VALUES_SCHEMA.fields]
     writer = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.catalog import read_table
-from riverbed.functions.lenient import binary_encoding, to_binary_lenient, utf8_text
+from riverbed.functions.lenient import binary_encoding, to_binary_lenient, to_double_lenient, utf8_text
 from riverbed.operators.cursors import CursorStore
 from riverbed.operators.increments import capped_batch, instant_from_micros, ts
 from riverbed.session import ensure_checkpoint_dir, in_utc, run_folder
@@ -199,6 +199,24 @@ def hl7_capped_file_batch(
     return rows
 
 
+def _segments_with_patient(files: DataFrame) -> DataFrame:
+    """Segments that carry the fields of their message's first PID segment in ``_pid``."""
+    msgs = H.with_delimiters(H.messages(files)).withColumn("_pid", H.first_segment_fields("PID"))
+    return H.segments(msgs.drop("fs", "cs", "rs", "es", "ss", "msh"), carry=("_pid",))
+
+
+def lab_values(files: DataFrame) -> DataFrame:
+    """Numeric observations with the identifier of their message's patient, for joining with other sources."""
+    return _of_type(_segments_with_patient(files), "OBX").select(
+        F.when(F.col("_pid").isNotNull(), H.value(3, comp=1, fields="_pid")).alias("identifier"),
+        F.concat_ws("#", "path", "message_index", "segment_index").alias("record_id"),
+        H.value(3, comp=1).alias("code"),
+        H.value(6, comp=1).alias("unit"),
+        H.hl7_timestamp(H.field(14)).alias("observed_at"),
+        to_double_lenient(H.value(5, rep=1)).alias("value"),
+    )
+
+
 @in_utc
 def observations_with_patient(spark: SparkSession, root: str) -> DataFrame:
     """Each observation enriched with its message's first patient; observations without one are kept.
@@ -206,8 +224,7 @@ def observations_with_patient(spark: SparkSession, root: str) -> DataFrame:
     The patient is in the same message, so the message's first PID segment is
     picked out before the segments are expanded: no join and no shuffle.
     """
-    msgs = H.with_delimiters(_messages(spark, root)).withColumn("_pid", H.first_segment_fields("PID"))
-    obs = H.segments(msgs.drop("fs", "cs", "rs", "es", "ss", "msh"), carry=("_pid",)).filter(F.col("segment_type") == "OBX")
+    obs = _of_type(_segments_with_patient(_files(spark, root)), "OBX")
     return obs.select(
         "path",
         "message_index",
@@ -312,7 +329,7 @@ def hl7_all_segment_tables(spark: SparkSession, root: str, parallelism: int = 8)
     base = ["path", "message_index", "segment_index", "message_id"]
     layout = spark.createDataFrame(
         [
-            (k, "message" if k in MESSAGE_KEYED else "message_and_set_id", base + [c[0] for c in SEGMENT_FIELDS[k]])
+            (k, "message" if k in MESSAGE_KEYED else "message_and_set_id", base + [c[0] for c in SEGMENT_FIELDS[k]] + ["all_values"])
             for k in kinds
         ],
         "segment_type string, keyed_by string, columns array<string>",

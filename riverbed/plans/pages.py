@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.catalog import read_table
+from riverbed.catalog import read_table, written
 from riverbed.functions import json as J
 from riverbed.functions.lenient import (
     clean_header,
@@ -180,8 +180,7 @@ def crm_contacts_current(spark: SparkSession, root: str) -> DataFrame:
     )
     current = current.filter(~F.col("is_delete"))
     out = current.select("id", "updated_at", "email", "firstname", "lastname", F.col("company_count").cast("int"))
-    out.write.mode("overwrite").parquet(run_folder(spark, "crm_contacts"))
-    return out
+    return written(out, run_folder(spark, "crm_contacts"))
 
 
 @in_utc
@@ -220,8 +219,7 @@ def contained_entities_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.try_variant_get("_n", "$.Id", "bigint").alias("Id"),
         J.text("_n", "Text").alias("Text"),
     )
-    leaves.write.mode("overwrite").parquet(run_folder(spark, "contained_notes"))
-    return leaves
+    return written(leaves, run_folder(spark, "contained_notes"))
 
 
 @in_utc
@@ -409,8 +407,7 @@ def search_results_ingest(spark: SparkSession, root: str) -> DataFrame:
         J.text("_it", "snippet", "channelId").alias("channel_id"),
         J.text("_it", "snippet", "description").alias("description"),
     )
-    out.write.mode("overwrite").parquet(run_folder(spark, "search_results"))
-    return out
+    return written(out, run_folder(spark, "search_results"))
 
 
 # ---- HR users (OData v2) ----------------------------------------------------
@@ -453,8 +450,7 @@ def hr_users_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.col("_o0").alias("last_modified"),
         J.text(r, "custom01").alias("custom01"),
     )
-    out.write.mode("overwrite").parquet(run_folder(spark, "hr_users"))
-    return out
+    return written(out, run_folder(spark, "hr_users"))
 
 
 # ---- Survey responses --------------------------------------------------------

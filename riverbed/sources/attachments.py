@@ -78,8 +78,12 @@ def write_attachments(instances: DataFrame, root: str, ext: str = "dcm") -> Data
     """Write each row's ``blob`` to ``root/<study>/<series>/<instance>.<ext>`` and return the manifest.
 
     A bad identifier or a missing blob (failed fetch) gives a null path and
-    the reason in ``error``. The returned DataFrame is computed once per
+    the reason in ``error``. A ``root`` without scheme lies in the cluster's default
+    file system. The returned DataFrame is computed once per
     action; persist it if it is read more than once.
     """
+    path = instances.sparkSession._jvm.org.apache.hadoop.fs.Path(root)
+    qualified = path.getFileSystem(instances.sparkSession._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    root = re.sub(r"^file:/+", "file:///", qualified)
     cols = instances.select("study_instance_uid", "series_instance_uid", "sop_instance_uid", "blob")
     return cols.mapInArrow(_writer(root, ext), MANIFEST_SCHEMA)

@@ -281,25 +281,41 @@ def segment_table(segs: DataFrame, kind: str) -> DataFrame:
     """The typed table of one segment type from a segments DataFrame (see ``hl7_layouts``).
 
     Rows keep the message key and the segment position, so repeated or blank
-    set ids never collide.
+    set ids never collide. The named columns hold a field's first repetition;
+    ``all_values`` holds everything: per field its repetitions, each a list of
+    components (subcomponents stay joined by the message's separator).
     """
     from riverbed.sources.hl7_layouts import SEGMENT_FIELDS
 
     rows = with_components(segs.filter(F.col("segment_type") == kind))
     cols = [typed_value(n, comp, k).alias(name) for name, n, comp, k in SEGMENT_FIELDS[kind]]
-    return rows.select("path", "message_index", "segment_index", "message_id", *cols)
+    return rows.select("path", "message_index", "segment_index", "message_id", *cols, all_values().alias("all_values"))
+
+
+def all_values() -> Column:
+    """Every field from 1 on as a list of repetitions, each a list of decoded components; the separators stay as they are."""
+    fixed = F.when(F.col("segment_type") == "MSH", 2).otherwise(0)
+
+    def read(field: Column, n: Column) -> Column:
+        parts = F.transform(split_on(field, F.col("rs")), lambda r: F.transform(split_on(r, F.col("cs")), decode_escapes))
+        return F.when(field == "", F.array().cast("array<array<string>>")).when(n < fixed, F.array(F.array(field))).otherwise(parts)
+
+    return F.transform(F.slice("fields", 2, 1 << 30), read)
 
 
 def composite(raw_rep: Column, data_type: str) -> Column:
     """A composite value as a map of its named components (absent or empty ones left out).
 
     Components are split and decoded once as an array, then paired with the
-    data type's component names.
+    data type's component names; those past its layout are named by their number.
     """
     from riverbed.sources.hl7_layouts import COMPOSITE_COMPONENTS
 
-    names = COMPOSITE_COMPONENTS[data_type]
-    decoded = F.transform(split_on(raw_rep, F.col("cs")), decode_escapes)
-    padded = F.slice(F.concat(decoded, F.array_repeat(F.lit(None).cast("string"), len(names))), 1, len(names))
-    entries = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), padded)
-    return F.map_filter(entries, lambda k, v: v.isNotNull())
+    names = F.array(*[F.lit(n) for n in COMPOSITE_COMPONENTS[data_type]])
+
+    def entry(part: Column, i: Column) -> Column:
+        name = F.coalesce(F.get(names, i), F.concat(F.lit("component_"), (i + 1).cast("string")))
+        return F.struct(name.alias("key"), decode_escapes(part).alias("value"))
+
+    entries = F.transform(split_on(raw_rep, F.col("cs")), entry)
+    return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))

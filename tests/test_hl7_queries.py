@@ -154,3 +154,16 @@ def test_composites_match_identifiers_and_addresses(spark, root):
         got_ids = [v for _, v in sorted(ids.get(key, {}).items()) if v is not None]
         assert got_ids == want_ids, key
         assert cities.get(key) == p[10], key
+
+
+def test_repetitions_and_extra_components_are_kept(spark):
+    pid = "PID|1||A^^^X~B^^^Y||Doe^Jo~Roe^Jo|||F"
+    coded = "OBX|1|TX|" + "^".join(f"c{i}" for i in range(1, 13)) + "||v"
+    files = spark.createDataFrame([("a.hl7", f"MSH|^~\\&|app\r{pid}\r{coded}".encode())], "path string, content binary")
+    files = files.selectExpr("path", "timestamp'2024-01-01' AS modification_time", "length(content) AS length", "content")
+    segs = H.segments(H.messages(files))
+    values = H.segment_table(segs, "PID").first()["all_values"]
+    assert values[2] == [["A", None, None, "X"], ["B", None, None, "Y"]] and values[4] == [["Doe", "Jo"], ["Roe", "Jo"]] and values[3] == []
+    assert H.segment_table(segs, "MSH").first()["all_values"][:3] == [[["|"]], [["^~\\&"]], [["app"]]]
+    parts = segs.filter("segment_type = 'OBX'").select(H.composite(H.field(3), "CWE").alias("c")).first()["c"]
+    assert len(parts) == 12 and parts["identifier"] == "c1" and parts["component_12"] == "c12"

@@ -119,15 +119,25 @@ def test_recorded_values_dedup_over_batches(spark, sf, tmp_path):
     assert_same_rows(got.collect(), want.collect())
 
 
-def test_compaction_keeps_state_and_later_epochs(spark, sf, tmp_path):
+def test_state_reduces_all_epochs(spark, sf, tmp_path):
     landing, parts = _land_in_parts(spark, sf, tmp_path, "change_feed", "batch_id", 3)
     folder = str(tmp_path / f"target-{uuid.uuid4().hex}")
     target = ChangeLogTarget(folder, user_changes, C._reduce_users, keys=["record_key"])
     _add(landing, "change_feed", parts[0], "a.parquet")
     _add(landing, "change_feed", parts[1], "b.parquet")
     _run(spark, target, landing)
-    assert target.compact(spark) == 1
     _add(landing, "change_feed", parts[2], "c.parquet")
     _run(spark, target, landing)
     state = target.state(spark).select("record_key", "email", "display_name", "status", "city", "seq_ts", "change_id")
     assert_matches_sql(state, sf, C.CURRENT_USERS_SQL)
+
+
+def test_jobs_continue_in_the_folder_of_an_earlier_run(spark, sf, tmp_path):
+    landing, parts = _land_in_parts(spark, sf, tmp_path, "change_feed", "batch_id", 2)
+    root, folder = str(tmp_path / "landed"), str(tmp_path / "orders")
+    whole = C.cdc_current_state_with_deletes(spark, sf).collect()
+    for part in (0, 1):
+        spark.read.parquet(str(parts[part])).write.mode("append").parquet(f"{root}/change_feed.parquet")
+        found = C.cdc_current_state_with_deletes(spark, root, folder)
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole))
+    assert spark.read.parquet(f"{folder}/changes").select("epoch").distinct().count() == 2
