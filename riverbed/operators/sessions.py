@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 from riverbed.operators.ordered import with_neighbours, with_running_count
 
 
-def sessions(events: DataFrame, user: str, ts: str, tiebreak: str, gap_seconds: int = 1800) -> DataFrame:
-    """One row per session: user, ``session_no``, ``first_ts``, ``last_ts``, ``length_seconds``, ``events``.
+def session_events(
+    events: DataFrame, user: str, ts: str, tiebreak: str, gap_seconds: int = 1800, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Events with the number of their user's session, ``session_no``, and the columns in ``carry``.
 
     A user's events in time order form sessions; a gap of ``gap_seconds`` or
     more between consecutive events starts a new one. ``tiebreak`` makes the
     order total among equal times.
     """
-    rows = events.select(user, ts, tiebreak)
+    rows = events.select(user, ts, tiebreak, *carry)
     linked = with_neighbours(rows, [user], [ts, tiebreak], [ts], prev=True, next=False)
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"prev_{ts}"))
     starts = linked.withColumn(
         "_start", (~F.col("has_prev")) | (gap >= F.lit(gap_seconds * 1_000_000))
-    ).select(user, ts, tiebreak, "_start")
-    numbered = with_running_count(starts, [user], [ts, tiebreak], "_start", "session_no")
+    ).select(user, ts, tiebreak, *carry, "_start")
+    return with_running_count(starts, [user], [ts, tiebreak], "_start", "session_no").drop("_start")
+
+
+def sessions(events: DataFrame, user: str, ts: str, tiebreak: str, gap_seconds: int = 1800) -> DataFrame:
+    """One row per session: user, ``session_no``, ``first_ts``, ``last_ts``, ``length_seconds``, ``events``."""
+    numbered = session_events(events, user, ts, tiebreak, gap_seconds)
     per = numbered.groupBy(user, "session_no").agg(
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count("*").alias("events")
     )

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from riverbed.catalog import read_table, stream_table
 from riverbed.operators import reports
-from riverbed.operators.increments import ts
+from riverbed.operators.increments import instant_from_micros, parse_instant, ts
 from riverbed.operators.sessions import bucket_label, length_buckets, sessions, with_totals
 from riverbed.session import in_utc, run_folder
 from riverbed.streaming.merge import start_with_rocksdb_state
@@ -50,7 +50,8 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_events(spark: SparkSession, root: str) -> DataFrame:
-    return _events(spark, root).dropDuplicates(["uuid"])
+    # Copies share their time too; with it among the keys, Spark moves time filters below this step and into the scan.
+    return _events(spark, root).dropDuplicates(["uuid", "event_time"])
 
 
 def event_report(events: DataFrame) -> DataFrame:
@@ -80,17 +81,26 @@ def dimension_report(spark: SparkSession, root: str, restate_days: int = 3) -> D
     report = event_report(events)
     target = run_folder(spark, "dimension_report")
     report.write.mode("overwrite").partitionBy("date").parquet(target)
-    restated = restate_report(spark, target, events, restate_days)
+    restated = restate_report(spark, target, events, restate_days, _latest_time(_events(spark, root)))
     return restated.select("date", "country", "platform", "event_count", "users", "purchases", "revenue")
 
 
-def restate_report(spark: SparkSession, target: str, events: DataFrame, days: int) -> DataFrame:
-    """Recompute the last ``days`` dates of a date-partitioned report and replace just those partitions."""
-    latest = events.agg(F.max(F.to_date("event_time")).alias("d")).first()["d"]
+def _latest_time(events: DataFrame) -> dt.datetime | None:
+    return instant_from_micros(events.agg(F.unix_micros(F.max("event_time"))).first()[0])
+
+
+def restate_report(
+    spark: SparkSession, target: str, events: DataFrame, days: int, latest: dt.datetime | None = None
+) -> DataFrame:
+    """Recompute the last ``days`` dates of a date-partitioned report and replace just those partitions.
+
+    The last date is that of ``latest``, by default the time of the latest event.
+    """
+    latest = latest or _latest_time(events)
     if latest is None:
         return spark.read.parquet(target)
-    first = latest - dt.timedelta(days=days - 1)
-    fresh = event_report(events.filter(F.to_date("event_time") >= F.lit(first)))
+    first = latest.replace(hour=0, minute=0, second=0, microsecond=0) - dt.timedelta(days=days - 1)
+    fresh = event_report(events.filter(F.col("event_time") >= ts(first)))
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -131,9 +141,16 @@ def new_users(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
     return reports.new_users(_events(spark, root), "user_id", "event_time", days=days)
 
 
-def _user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+def _user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800, since: str | None = None) -> DataFrame:
+    """Sessions of known users; with ``since`` only those that start then or later."""
     events = _distinct_events(spark, root).filter(F.col("user_id").isNotNull())
-    return sessions(events, "user_id", "event_time", "uuid", gap_seconds)
+    if since is None:
+        return sessions(events, "user_id", "event_time", "uuid", gap_seconds)
+    # Whether an event starts a session depends only on the gap before it, so older events are not read.
+    first = parse_instant(since)
+    events = events.filter(F.col("event_time") >= ts(first - dt.timedelta(seconds=gap_seconds)))
+    found = sessions(events, "user_id", "event_time", "uuid", gap_seconds)
+    return found.filter(F.col("first_ts") >= ts(first))
 
 
 @in_utc
@@ -161,7 +178,7 @@ def session_length_histogram(
 ) -> DataFrame:
     """Session counts per length bucket for sessions starting in ``[start, end)``; empty buckets give 0."""
     edges = edges or SESSION_EDGES
-    sess = _user_sessions(spark, root).filter((F.col("first_ts") >= ts(start)) & (F.col("first_ts") < ts(end)))
+    sess = _user_sessions(spark, root, since=start).filter(F.col("first_ts") < ts(end))
     counts = sess.groupBy(length_buckets(F.col("length_seconds"), edges).alias("bucket")).agg(F.count("*").alias("count"))
     labels = [bucket_label(lo, hi) for lo, hi in zip(edges, edges[1:] + [None])]
     all_buckets = spark.createDataFrame([(b, i) for i, b in enumerate(labels)], "bucket string, _i int")
