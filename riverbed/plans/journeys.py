@@ -59,10 +59,9 @@ def session_funnel(events: DataFrame, stages: Sequence[str], gap_seconds: int =
     )
     for number, name in enumerate(stages, 1):
         step = reduced.filter(F.col("stage") == name).select(*session, "at")
-        before = reached.filter(F.col("reached") == number - 1).select(*session, "_since")
-        onward = step.join(before, session).filter(F.col("_since").isNull() | (F.col("at") >= F.col("_since")))
-        onward = onward.groupBy(*session).agg(F.min("at").alias("_at"))
-        reached = reached.join(onward, session, "left").select(
+        in_order = (F.col("reached") == number - 1) & (F.col("_since").isNull() | (F.col("at") >= F.col("_since")))
+        onward = reached.join(step, session, "left").groupBy(*session, "date", "_since", "reached").agg(F.min(F.when(in_order, F.col("at"))).alias("_at"))
+        reached = onward.select(
             *session,
             "date",
             F.coalesce("_at", "_since").alias("_since"),
