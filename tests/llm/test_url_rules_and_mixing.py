@@ -48,6 +48,23 @@ def test_learned_combinations_judge_the_rest(table):
     assert [found[i][2:] for i in (300, 301, 302)] == [(None, "block"), (None, "allow"), (None, "allow")]
 
 
+def test_the_whole_path_counts(table):
+    long = "a" * 70
+    rows = [(i, f"http://shop{i % 7}.com/de/{i}/x/stars/{long}b") for i in range(60)]
+    rows += [(100 + i, f"http://s{i % 7}.org/en/{i}/x/rivers/{long}c") for i in range(60)]
+    rows += [(300, "http://new.net/fr/5/y/stars"), (301, "http://new.net/fr/5/y/rivers"), (302, f"http://new.net/1/2/3/4/{long}b"), (303, f"http://new.net/1/2/3/4/{long}c")]
+    found = judged(table(rows, "page_id long, url string"))
+    assert [found[i][3] for i in (300, 301, 302, 303)] == ["block", "allow", "block", "allow"]
+
+
+def test_deep_common_paths(table):
+    """Forty shared parts have 2 to the power of 40 combinations."""
+    deep = "/".join(f"p{i}" for i in range(40))
+    rows = [(i, f"http://a.com/de/{deep}/{i}") for i in range(20)] + [(30, "http://b.net/x/p0"), (31, "http://b.net/x/y/z")]
+    found = judged(table(rows, "page_id long, url string"))
+    assert (found[30][3], found[31][3]) == ("block", "allow")
+
+
 def test_no_urls(table):
     assert judged(table([], "page_id long, url string")) == {}
 
