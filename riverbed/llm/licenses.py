@@ -143,44 +143,52 @@ def _examples(notices: Mapping[str, Sequence[str]]) -> list[tuple[str, str]]:
     return rows
 
 
-def fit_license_model(texts: DataFrame, text_col: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES, max_rows: int = 4000) -> LicenseModel:
-    """Train on the notices against up to ``max_rows`` ordinary paragraphs of ``texts`` (the first by hash).
+def fit_license_model(texts: DataFrame, text_col: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES, ordinary_weight: float = 4000.0) -> LicenseModel:
+    """Train on the notices against all ordinary paragraphs of ``texts`` that the classifier would have to judge.
 
-    Paragraphs of the corpus that hold half of a wording or name a licence are not taken as ordinary.
-    The threshold is set above what 99.9% of the ordinary paragraphs reach.
+    Those hold a longer word pair of a wording, but less than half of it, and name no licence.
+    Together they weigh as much as ``ordinary_weight`` examples at most, so that a large corpus
+    does not outweigh the notices. The threshold is set above what 99.9% of them reach.
     """
     spark = texts.sparkSession
     wordings = _wordings(notices)
-    ordinary = texts.select(F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("paragraph")).filter("length(trim(paragraph)) > 0")
-    ordinary = ordinary.select(F.substring("paragraph", 1, 400).alias("paragraph"))
-    worded = _may_cover(F.col("paragraph"), wordings, 0.5)
-    ordinary = ordinary.filter(~worded | (_best_cover(paragraph_words(F.col("paragraph")), wordings) < 0.5)).filter(~_names_license(F.col("paragraph")))
-    ordinary = ordinary.orderBy(F.xxhash64("paragraph")).limit(max_rows).withColumn("family", F.lit(_NONE))
+    ordinary = texts.select(F.explode(F.split(F.col(text_col), "\n")).alias("paragraph")).filter(_may_cover(F.col("paragraph"), wordings, 0.5))
+    ordinary = ordinary.filter((_best_cover(paragraph_words(F.col("paragraph")), wordings) < 0.5) & ~_names_license(F.col("paragraph")))
     # Words of the notices in any other order are ordinary text, too.
     loose = [(" ".join(sorted(words)), _NONE) for texts_ in wordings.values() for words in texts_ if len(words) > 3]
     known = spark.createDataFrame(_examples(notices) + loose, "paragraph string, family string")
     known = known.filter((F.col("family") != _NONE) | ~_names_license(F.col("paragraph")))
-    examples = known.unionByName(ordinary).cache()
     named = [t.replace("{v}", "") for f in notices for t in (*TITLES.get(f, ()), *SHORT_NAMES.get(f, ()))]
     vocabulary = sorted({w for texts_ in wordings.values() for t in texts_ for w in t} | {w for t in named for w in t.split() if not w.isdigit()})
     listed = ", ".join(f"'{w}'" for w in vocabulary)
-    stages = [
+    described = [
         SQLTransformer(statement="SELECT *, filter(split(replace(lower(paragraph), 'licence', 'license'), '[^\\\\p{L}\\\\p{N}]+'), w -> w != '') AS words FROM __THIS__"),
         # Words outside the notices only mark a gap, so phrases do not close up over them.
         SQLTransformer(statement=f"SELECT *, transform(words, w -> if(w IN ({listed}), w, '_')) AS known FROM __THIS__"),
         NGram(n=2, inputCol="known", outputCol="pairs"),
         NGram(n=3, inputCol="known", outputCol="triples"),
         SQLTransformer(statement="SELECT *, filter(concat(known, pairs, triples), g -> g NOT LIKE '%\\\\_%') AS grams FROM __THIS__"),
+    ]
+    # Paragraphs with the same phrases are one example that counts as often as they occur.
+    phrases = F.array_sort(F.array_distinct("grams")).alias("grams")
+    ordinary = PipelineModel(described).transform(ordinary).groupBy(phrases).agg(F.count("*").alias("n")).withColumn("family", F.lit(_NONE))
+    known = PipelineModel(described).transform(known).select(phrases, F.lit(1).cast("long").alias("n"), "family")
+    examples = Scratch(spark, "license_examples").write(ordinary.withColumn("found", F.lit(True)).unionByName(known.withColumn("found", F.lit(False))))
+    total = examples.filter("found").agg(F.sum("n")).first()[0] or 0
+    share = min(1.0, ordinary_weight / max(total, 1))
+    examples = examples.withColumn("weight", F.when(F.col("found"), F.col("n") * share).otherwise(1.0))
+    stages = [
         CountVectorizer(inputCol="grams", outputCol="counts", binary=True, minDF=1.0),
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
-        LogisticRegression(featuresCol="counts", regParam=0.002, elasticNetParam=0.5, maxIter=60),
+        LogisticRegression(featuresCol="counts", weightCol="weight", regParam=0.002, elasticNetParam=0.5, maxIter=60),
     ]
-    fitted = Pipeline(stages=stages).fit(examples)
-    families = tuple(fitted.stages[6].labels)
-    pipeline = PipelineModel([s for i, s in enumerate(fitted.stages) if i != 6])
-    scored = pipeline.transform(examples.filter(F.col("family") == _NONE))
-    reached = scored.agg(F.percentile(_licensed(families, vector_to_array("probability")), F.lit(0.999))).first()[0]
-    examples.unpersist()
+    counted, indexed, regression = Pipeline(stages=stages).fit(examples).stages
+    families = tuple(indexed.labels)
+    pipeline = PipelineModel([*described, counted, regression])
+    scored = regression.transform(counted.transform(examples.filter(F.col("family") == _NONE)))
+    # In steps of a ten-thousandth, so that the percentile needs few values however many paragraphs there are.
+    reached = F.ceil(_licensed(families, vector_to_array("probability")) * 10_000) / 10_000
+    reached = scored.agg(F.percentile(reached, F.lit(0.999), F.col("n"))).first()[0]
     return LicenseModel(pipeline, families, min(max(reached or 0.0, 0.5), 0.95), wordings)
 
 

@@ -27,3 +27,13 @@ def test_licence_headings_and_identifiers(spark, sf):
     df = spark.createDataFrame([(line,) for line in [*stated, both, *ordinary]], "text string")
     found = licenses.find_licenses(df.selectExpr("text", "text AS body"), model, "text", "body").collect()
     assert {(r.text, r.family) for r in found} == {*stated.items(), (both, "mit"), (both, "apache")}
+
+
+def test_every_ordinary_paragraph_teaches(table):
+    """Each rare phrase stands in one of 6,000 ordinary paragraphs only, some of them far behind its beginning."""
+    words = ["work", "source", "binary", "person", "copy", "domain", "terms", "forms", "rights", "free"]
+    rare = [f"{a} {b} {c}" for a in words for b in words for c in words if len({a, b, c}) == 3][:300]
+    lines = [f"the general public saw number {i}" for i in range(5700)] + ["the general public " + "saw " * (i % 2 * 200) + f"; saw {r}" for i, r in enumerate(rare)]
+    docs = table([(i, "\n".join(lines[i::20])) for i in range(20)], "doc_id long, text string")
+    counted = next(s for s in licenses.fit_license_model(docs).pipeline.stages if hasattr(s, "vocabulary"))
+    assert set(rare) <= set(counted.vocabulary)
