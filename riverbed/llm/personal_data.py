@@ -42,6 +42,16 @@ _LOOSE = {
     "phone": r"(?<![\w+.-])(?:\+|00|\()?[0-9][0-9()./\x20-]{6,22}[0-9](?!\w)",
     "card": r"(?<![\w-])[0-9]{4}(?:[\x20._/-]?[0-9]{3,6}){2,4}(?!\w)",
 }
+# What every valid match of these patterns holds. Most texts have none of it, which is quicker to see than to look for matches.
+_NEEDED = {
+    _BASE["email"]: "@",
+    _BASE["ip"]: r"[0-9]\.[0-9]++\.[0-9]",
+    _BASE["card"]: r"[0-9](?:[\x20-]?[0-9]){13}",
+    _BASE["phone"]: "+",
+    _LOOSE["email"]: r"(?i)(?:@|[\[({<]\s?at\s?[\])}>]|\sat\s)\s?[a-z0-9-]{1,63}+\s?(?:\.|[\[({<]\s?dot\s?[\])}>]|\sdot\s)\s?[a-z0-9-]{2}",
+    _LOOSE["phone"]: r"[0-9][0-9()./\x20-]{6}",
+    _LOOSE["card"]: r"[0-9]{4}[\x20._/-]?[0-9]{3}",
+}
 _HINTS = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|address|adresse|correo|courriel)\b",
     "phone": r"(?i)\b(?:tel|phone|call|mobile|cell|fax|telefon|t[eé]l[eé]phone|tel[eé]fono|whatsapp|sms)\b",
@@ -66,6 +76,7 @@ def _record(**fields: Column) -> Column:
 def _positions(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches of a pattern as an array of (value, start, end, before, after).
 
+    A text without what a valid match needs (``_NEEDED``) has none.
     ``before`` and ``after`` are the characters around a match, up to 24 on each side.
     """
     # The text between matches has as many pieces as there are matches, plus one; their lengths give the positions.
@@ -95,7 +106,9 @@ def _positions(text: Column, pattern: str) -> Column:
         return F.when(F.size(found) > 0, F.flatten(F.aggregate(firsts, begin, block)["blocks"])).otherwise(none)
 
     # The pieces are bound once, as the only element of an array, and not cut anew for every match.
-    return F.transform(F.array(pieces), walked)[0]
+    needed = _NEEDED[pattern]
+    possible = text.contains(needed) if len(needed) == 1 else text.rlike(needed)
+    return F.when(possible, F.transform(F.array(pieces), walked)[0]).otherwise(none)
 
 
 def _last(text: Column) -> Column:
@@ -276,7 +289,11 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge | None, text_col: str =
         return found
 
     # Spans depend on the text alone, so equal texts are judged once, under the hash of their text.
-    free = F.filter(candidates(text), lambda c: ~F.exists(out, lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
+    def free_of(base: Column) -> Column:
+        return F.filter(candidates(text), lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
+
+    # The base spans are bound once, and not looked for anew for every candidate.
+    free = F.transform(F.array(out), free_of)[0]
     open_ = found.select(F.sha2(text, 256).alias("_text"), F.explode(free).alias("c")).select("_text", "c.*").distinct()
     scored = judge.trees.transform(_described(open_))
     accepted = scored.filter(vector_to_array("probability")[1] >= judge.threshold)

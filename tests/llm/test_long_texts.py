@@ -46,3 +46,16 @@ def test_thousands_of_spans_in_one_text(spark):
     run(10)()
     assert tuple(run(25_000)()[0]) == (50_000, 25_000)
     assert seconds(run(20_000)) < 4 * seconds(run(10_000)) + 1
+
+
+def test_texts_without_an_at_sign_are_passed_over(spark):
+    """Looking for addresses where none can be takes less time than cutting the text at them once."""
+    pattern = personal_data._BASE["email"]
+    df = spark.range(0, 160, 1, 8).select(F.repeat(F.concat(F.lit("some words "), F.col("id")), 80_000).alias("text"))
+
+    def run(column):
+        return lambda: df.agg(F.sum(F.size(column))).collect()
+
+    cut, found = run(F.split("text", pattern, -1)), run(personal_data._positions(F.col("text"), pattern))
+    cut(), found()
+    assert seconds(found) < 0.7 * seconds(cut)
