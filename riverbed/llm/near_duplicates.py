@@ -345,7 +345,7 @@ def near_duplicate_groups(
     indexed = entries.select("id").distinct()
     texts = source.join(indexed, "id", "left_semi")
     labelled = entries.withColumn("component", F.col("id"))
-    links, groups = None, None
+    groups = None
     for turn in range(_HUB_ROUNDS + 1):
         if turn < _HUB_ROUNDS:
             pairs = _hub_pairs(labelled, turn)
@@ -365,8 +365,7 @@ def near_duplicate_groups(
             pairs = _meeting(scratch.write(differences.unionByName(whole)), groups, similarity_percent)
         pairs = scratch.write(_estimated(pairs, classes, _SKETCH, similarity))
         found = scratch.write(_with_texts(pairs, texts).mapInArrow(_overlap(similarity_percent, width), "a long, b long"))
-        links = found if links is None else links.unionByName(found)
-        groups = connect(links, scratch)
+        groups = connect(found, scratch, groups)
         labelled = entries.join(groups, "id", "left").select("value", "id", "central", F.coalesce("component", "id").alias("component"))
 
     # Equal sets may belong to different ids; every member takes the group of its class.

@@ -14,6 +14,7 @@ computed once per distinct word and task.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -95,16 +96,33 @@ def word_shares(text: str | None) -> tuple[list[str], np.ndarray]:
     return list(counts), shares * (_SCALE / (shares.sum() + _NEUTRAL_WORDS))
 
 
-def _gram_rows(texts: Sequence[str], buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's n-grams with their part in its average."""
-    rows = []
+def _gram_rows(texts: Sequence[str], buckets: int) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """The texts' n-grams with their part in the text's average, and the place of each text among them.
+
+    All texts share two long arrays: thousands of small ones would leave the process
+    with memory that it can't return to the system.
+    """
+    grams, parts_in_texts, places = array("i"), array("f"), []
     for text in texts:
         words, shares = word_shares(text)
         bucket, word = word_features(words, buckets)
         parts = (shares / np.maximum(np.bincount(word, minlength=len(words)), 1))[word]
         distinct, place = np.unique(bucket, return_inverse=True)
-        rows.append((distinct.astype(np.int32), np.bincount(place, parts, len(distinct)).astype(np.float32)))
-    return rows
+        places.append(slice(len(grams), len(grams) + len(distinct)))
+        grams.frombytes(distinct.astype(np.int32).tobytes())
+        parts_in_texts.frombytes(np.bincount(place, parts, len(distinct)).astype(np.float32).tobytes())
+    return np.frombuffer(grams, np.int32), np.frombuffer(parts_in_texts, np.float32), places
+
+
+def _keep_grams(grams: np.ndarray, parts: np.ndarray, places: list[slice], kept: np.ndarray) -> list[slice]:
+    """Move the n-grams marked in ``kept`` to the front of both arrays, under their number among all marked ones."""
+    number, end, moved = (np.cumsum(kept) - 1).astype(np.int32), 0, []
+    for place in places:
+        own = kept[grams[place]]
+        moved.append(slice(end, end := end + int(own.sum())))
+        grams[moved[-1]] = number[grams[place][own]]
+        parts[moved[-1]] = parts[place][own]
+    return moved
 
 
 def fit(
@@ -131,14 +149,13 @@ def fit(
     if len(labels) == 0 or labels.min() == labels.max():
         return ToxicityModel(weights, intercept)
 
-    rows = _gram_rows(texts, buckets)
+    all_grams, all_parts, places = _gram_rows(texts, buckets)
     common = np.zeros(buckets, np.int32)
-    for grams, _ in rows:
-        common[grams] += 1
+    for place in places:
+        common[all_grams[place]] += 1
     common = common >= least_texts
-    number, n = (np.cumsum(common) - 1).astype(np.int32), int(common.sum())
-    for i, (grams, part) in enumerate(rows):
-        rows[i] = (number[grams[common[grams]]], part[common[grams]])
+    n = int(common.sum())
+    places = _keep_grams(all_grams, all_parts, places, common)
 
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dims, 1 / dims, (n, dims))
@@ -149,10 +166,10 @@ def fit(
     # The rarer label weighs more, though not so much that both errors would be equally frequent.
     weight = np.where(labels > 0, ((1 - share) / share) ** 0.5, 1.0)
     for _ in range(epochs):
-        for chosen in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 64)):
-            grams = np.concatenate([rows[i][0] for i in chosen])
-            parts = np.concatenate([rows[i][1] for i in chosen])
-            text = np.repeat(np.arange(len(chosen)), [len(rows[i][0]) for i in chosen])
+        for chosen in np.array_split(rng.permutation(len(places)), max(1, len(places) // 64)):
+            grams = np.concatenate([all_grams[places[i]] for i in chosen])
+            parts = np.concatenate([all_parts[places[i]] for i in chosen])
+            text = np.repeat(np.arange(len(chosen)), [places[i].stop - places[i].start for i in chosen])
             logits = np.bincount(text, parts * (vectors @ softmax)[grams], len(chosen)) + intercept
             errors = weight[chosen] * (1 / (1 + np.exp(-np.clip(logits, -40, 40))) - labels[chosen])
             # The error's pull on each n-gram's part in the sum, which the chain rule splits between vectors and softmax.

@@ -135,3 +135,24 @@ def test_components_of_chains_and_stars(spark, table):
     star = [(5, i) for i in range(200, 230)] + [(230, 229), (7, 7)]
     rows = connect(table(chain + star, "a long, b long"), Scratch(spark, "test_components")).collect()
     assert {r.id: r.component for r in rows} == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(200, 231)]}
+
+
+def test_new_links_join_known_components(spark, table):
+    scratch = Scratch(spark, "test_components")
+    known = connect(table([(1, 2), (2, 3), (10, 11), (20, 21)], "a long, b long"), scratch)
+    rows = connect(table([(3, 11), (30, 21), (5, 6), (1, 3), (7, 7)], "a long, b long"), scratch, known).collect()
+    assert sorted(rows) == [(1, 1), (2, 1), (3, 1), (5, 5), (6, 5), (10, 1), (11, 1), (20, 20), (21, 20), (30, 20)]
+    assert sorted(connect(table([(1, 3)], "a long, b long"), scratch, known).collect()) == sorted(known.collect())
+
+
+def test_later_rounds_start_from_the_groups_so_far(spark, table):
+    """Once all groups are found, the rounds that look for more links do not connect the old ones again."""
+    texts = [(i, f"{i % 20} " + " ".join(f"w{i % 20}x{j}" for j in range(60)) + f" end{i // 20}") for i in range(80)]
+    spark.sparkContext.setJobGroup("near duplicates of twenty groups", "")
+    try:
+        groups = near_duplicates.near_duplicate_groups(table(texts, "doc_id long, text string")).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("near duplicates of twenty groups")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.doc_id: r.component_id for r in groups} == {i: i % 20 for i in range(80)}
+    assert len(jobs) < 150

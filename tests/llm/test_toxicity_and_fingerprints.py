@@ -1,5 +1,8 @@
 import hashlib
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -45,6 +48,33 @@ def test_words_count_in_full():
     assert sum(toxic) / len(toxic) > sum(clean) / len(clean) + 0.2
 
 
+def test_texts_without_words_get_the_base_rate():
+    model = toxicity.fit(["", " ", "...", "!"], [0, 1, 0, 0])
+    assert 0 < model.scorer()([None])[0] < 0.5
+
+
+def test_training_returns_its_memory():
+    """The process that trains goes on to run jobs, so it must not keep what training took."""
+    code = """
+import random, re
+from riverbed.llm import toxicity
+
+def held():
+    return int(re.search(r"RssAnon:\\s+(\\d+)", open("/proc/self/status").read())[1]) / 1024
+
+rng = random.Random(1)
+words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(20_000)]
+texts = [" ".join(rng.choices(words, k=300)) for _ in range(3000)]
+toxicity.fit(texts[:100], [i % 2 for i in range(100)], epochs=1)
+before = held()
+model = toxicity.fit(texts, [i % 2 for i in range(3000)], epochs=1)
+print(held() - before)
+"""
+    root = Path(toxicity.__file__).parents[2]
+    kept = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True, timeout=300)
+    assert float(kept.stdout) < 50
+
+
 def test_sample_is_bounded_and_whole(table):
     docs = [(i, f"text {i % 500}") for i in range(1000)] + [(2000, "long " * 30_000), (2001, None)]
     labels = [(i, i % 2) for i in range(1000)] + [(2000, 1), (2001, 1), (None, 1), (3000, None)]
