@@ -6,7 +6,7 @@ that the text is toxic. Vectors and softmax are trained together, so spellings t
 were never seen share the vectors of their n-grams. A word that a text repeats counts
 with the square root of its number, so that texts made of a few words do not stand out.
 
-Training runs on a bounded sample of labelled texts. Scoring covers every text in
+Training runs in a task, on a bounded sample of labelled texts. Scoring covers every text in
 full: since a text is an average, each word adds one fixed number to it, which is
 computed once per distinct word and task.
 """
@@ -185,8 +185,8 @@ def fit(
     return ToxicityModel(weights, intercept)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 15_000_000) -> tuple[list[str], list[int]]:
-    """A bounded, repeatable sample of texts with their labels (0 or 1).
+def sampled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 15_000_000) -> DataFrame:
+    """A bounded, repeatable sample of texts with their labels (0 or 1): text, label and doc_id.
 
     ``docs`` has the columns ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``label``. Labelled ids are drawn by their hash, about ``max_rows`` of them, and
@@ -206,11 +206,36 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, ma
             taken[row["hash"]] = row["doc_id"]
             total += row["size"]
     chosen = drawn.sparkSession.createDataFrame([(i,) for i in taken.values()], drawn.select("doc_id").schema)
-    rows = found.join(F.broadcast(chosen), "doc_id").select("text", "label", "doc_id").toPandas()
-    rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
+    return found.join(F.broadcast(chosen), "doc_id").select("text", "label", "doc_id")
+
+
+def _texts_and_labels(sample: pd.DataFrame) -> tuple[list[str], list[int]]:
+    """What ``fit`` learns from, one text for each id, in an order that does not depend on the partitions."""
+    rows = sample.drop_duplicates("doc_id").sort_values("doc_id")
     return rows["text"].tolist(), rows["label"].tolist()
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 15_000_000) -> tuple[list[str], list[int]]:
+    """The texts and labels of ``sampled_texts``, for training in this process."""
+    return _texts_and_labels(sampled_texts(docs, labels, max_rows, max_chars).toPandas())
+
+
+def fit_in_task(sample: DataFrame) -> ToxicityModel:
+    """Train on the bounded ``sample`` of ``sampled_texts`` in one task.
+
+    Only the finished model comes to the driver, which needs its memory for the jobs
+    that follow, and not the texts or what training takes.
+    """
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if parts := list(batches):
+            model = fit(*_texts_and_labels(pd.concat(parts)))
+            yield pd.DataFrame({"grams": [model.grams.tobytes()], "intercept": [model.intercept]})
+
+    trained = sample.repartition(1).mapInPandas(train, "grams binary, intercept double").first()
+    return ToxicityModel(np.frombuffer(trained["grams"], np.float32), trained["intercept"]) if trained else fit([], [])
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
     """Add ``score_col``: the probability from 0 to 1 that a text is toxic.
 
@@ -234,7 +259,7 @@ def fit_on_labels(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the labelled documents, without the fifth of them that is held out for tests."""
     labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return fit(*training_sample(documents, labels))
+    return fit_in_task(sampled_texts(documents, labels))
 
 
 def held_out(doc_id):

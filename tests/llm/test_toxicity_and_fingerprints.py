@@ -1,9 +1,11 @@
 import hashlib
+import os
 import random
 import subprocess
 import sys
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from riverbed.llm import fingerprints, toxicity
@@ -75,6 +77,28 @@ print(held() - before)
     assert float(kept.stdout) < 50
 
 
+def landed(table, folder, rows):
+    table([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    table([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def test_driver_does_not_train(spark, table, tmp_path, monkeypatch):
+    """Texts and training would take memory that the driver needs for the jobs that follow."""
+    folder = landed(table, tmp_path, labelled_texts(40, 4))
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: toxicity.ToxicityModel(np.zeros(1, np.float32), float(os.getpid())))
+    assert toxicity.fit_on_labels(spark, folder).intercept != os.getpid()
+
+
+def test_task_trains_the_same_model(spark, table, tmp_path):
+    folder = landed(table, tmp_path / "some", labelled_texts(300, 5))
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    labels = labels.filter(~toxicity.held_out(F.col("doc_id"))).withColumnRenamed("toxic", "label")
+    here, there = toxicity.fit(*toxicity.training_sample(docs, labels)), toxicity.fit_on_labels(spark, folder)
+    assert here.intercept == there.intercept and here.grams.any() and np.array_equal(here.grams, there.grams)
+    assert toxicity.fit_on_labels(spark, landed(table, tmp_path / "none", [("a text", None)])).scorer()(["any text"])[0] == 0.5
+
+
 def test_sample_is_bounded_and_whole(table):
     docs = [(i, f"text {i % 500}") for i in range(1000)] + [(2000, "long " * 30_000), (2001, None)]
     labels = [(i, i % 2) for i in range(1000)] + [(2000, 1), (2001, 1), (None, 1), (3000, None)]
